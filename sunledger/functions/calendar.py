@@ -23,7 +23,7 @@ def day_date(label: Column) -> Column:
     yy = F.regexp_extract(label, DAY_LABEL, 3).try_cast("int")
     year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def peak_time(label: Column) -> Column:
@@ -44,7 +44,7 @@ def week_monday(label: Column) -> Column:
     ok = label.rlike(WEEK_LABEL)
     year = F.regexp_extract(label, WEEK_LABEL, 1).try_cast("int")
     week = F.regexp_extract(label, WEEK_LABEL, 2).try_cast("int")
-    jan1 = F.try_to_date(F.format_string("%04d-01-01", year), F.lit("yyyy-MM-dd"))
+    jan1 = F.try_to_date(F.format_string("%04d-01-01", year), "yyyy-MM-dd")
     wd = F.weekday(jan1)
     offset = F.when(week == 0, -wd).otherwise(F.pmod(7 - wd, F.lit(7)) + 7 * (week - 1))
     return F.when(ok & (week <= 53), F.date_add(jan1, offset))

@@ -19,6 +19,9 @@ FIRST_TABLE = r"(?is)<table\b[^>]*>(.*?)(?:</table\s*>|\z)"
 ROW = r"(?is)<tr\b[^>]*>.*?(?=</tr\s*>|<tr\b|</table\s*>|\z)"
 # Whole <td> elements, including the opening tag, up to the next cell or end.
 CELL = r"(?is)<td\b[^>]*>.*?(?=</td\s*>|<td\b|</tr\s*>|\z)"
+# First text node of every <td> of a row: after the opening tag, skip tags other
+# than cell and row tags, then capture text up to the next tag ('' when none).
+CELL_FIRST_TEXT = r"(?is)<td\b[^>]*>(?:<(?!/?t[dr]\b)[^>]*>)*([^<]*)"
 # Whole <a> elements.
 ANCHOR = r"(?is)<a\b[^>]*>.*?</a\s*>"
 # Whole <script> elements.
@@ -53,6 +56,9 @@ NAMED_ENTITIES = [
 ]
 
 
+NAMED_PATTERN = "&(?:" + "|".join(n[1:-1] for n, _ in NAMED_ENTITIES) + ");"
+
+
 def _numeric_entity_char(ent: Column) -> Column:
     """Character for one '&#...;' reference, or the reference itself when invalid."""
     body = F.regexp_extract(ent, r"^&#([xX]?)([0-9a-fA-F]+);$", 2)
@@ -63,9 +69,30 @@ def _numeric_entity_char(ent: Column) -> Column:
     return F.when(valid, char).otherwise(ent)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate `value` once and pass it to `body` (a lambda binding).
+
+    Spark does not share repeated sub-expressions inside conditional branches, so
+    a derived value used several times in an expression is bound to a variable.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _entity_table() -> Column:
+    return F.array(*[F.struct(F.lit(n).alias("ref"), F.lit(ch).alias("char")) for n, ch in NAMED_ENTITIES])
+
+
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references; '&amp;' is decoded last so '&amp;lt;' stays '&lt;'."""
-    out = F.when(
+    """Decode HTML character references; '&amp;' is decoded last so '&amp;lt;' stays '&lt;'.
+
+    Written as folds over small arrays so the expression stays compact however
+    often it is used; text without '&' is returned as is.
+    """
+    return let(c, _decode)
+
+
+def _decode(c: Column) -> Column:
+    numeric = F.when(
         c.contains("&#"),
         F.aggregate(
             F.array_distinct(F.regexp_extract_all(c, F.lit(NUMERIC_ENTITY), 0)),
@@ -73,9 +100,11 @@ def decode_entities(c: Column) -> Column:
             lambda acc, e: F.replace(acc, e, _numeric_entity_char(e)),
         ),
     ).otherwise(c)
-    for name, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(name), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    named = F.when(
+        c.rlike(NAMED_PATTERN),
+        F.aggregate(_entity_table(), numeric, lambda acc, e: F.replace(acc, e["ref"], e["char"])),
+    ).otherwise(numeric)
+    return F.when(c.contains("&"), F.replace(named, F.lit("&amp;"), F.lit("&"))).otherwise(c)
 
 
 def trim_unicode(c: Column) -> Column:
@@ -85,7 +114,7 @@ def trim_unicode(c: Column) -> Column:
 
 def clean_text(c: Column) -> Column:
     """Decode entities, trim, and turn '' into NULL."""
-    return F.nullif(trim_unicode(decode_entities(c)), F.lit(""))
+    return let(c, lambda x: F.nullif(trim_unicode(_decode(x)), F.lit("")))
 
 
 def first_text(fragment: Column) -> Column:
@@ -117,10 +146,20 @@ def cell_text(cells: Column, i: int) -> Column:
     return clean_text(first_text(inner_html(F.get(cells, i - 1))))
 
 
+def cell_texts(row: Column) -> Column:
+    """Cleaned first text node of every cell of a row, in one array (NULL for empty cells).
+
+    Pick cells with `F.get(texts, i)`; a missing cell gives NULL.
+    """
+    return F.transform(extract_all(row, CELL_FIRST_TEXT, 1), clean_text)
+
+
 def attr_value(tag: Column, pattern: str) -> Column:
     """Attribute value matched by a pattern with one group per quoting style; NULL when absent."""
-    value = F.concat(*[F.regexp_extract(tag, pattern, g) for g in (1, 2, 3)])
-    return F.when(tag.rlike(pattern), value)
+    def pick(t: Column) -> Column:
+        value = F.concat(*[F.regexp_extract(t, pattern, g) for g in (1, 2, 3)])
+        return F.when(t.rlike(pattern), value)
+    return let(tag, pick)
 
 
 def has_class_word(tag: Column, words: list[str]) -> Column:
@@ -136,10 +175,8 @@ def ranking_rows(html: Column) -> Column:
 
 
 def tb_rows(html: Column) -> Column:
-    """Rows of the table with id 'tb'; NULL when the page has no such table."""
-    table = F.regexp_extract(html, TB_TABLE, 1)
-    found = html.rlike(TB_TABLE)
-    return F.when(found, rows_of(table))
+    """Rows of the table with id 'tb'; empty when the page has no such table."""
+    return rows_of(F.regexp_extract(html, TB_TABLE, 1))
 
 
 def strip_tags(fragment: Column) -> Column:

@@ -66,7 +66,12 @@ def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:
     has no latest page (missing) or at a link back into the chain (cycle); the
     repeated page is not listed twice. Chains of any length are followed.
     """
-    nodes = cut_lineage(_list_nodes(pages))
+    return assemble_from_nodes(_list_nodes(pages), max_rounds)
+
+
+def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
+    """Chain assembly over latest list pages given as (url, kind, fetched_at, next_url)."""
+    nodes = cut_lineage(nodes)
     known = nodes.select(F.col("url").alias("next_url"), F.lit(True).alias("_exists"))
     step = (
         nodes.select("url", "next_url")
@@ -78,15 +83,17 @@ def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:
         F.col("url").alias("chain_url"), F.col("url").alias("u"), F.lit(0).alias("d")
     )
 
-    prefix = cut_lineage(starts)
-    jump = cut_lineage(step)
+    prefix, jump = _split(cut_lineage(_tagged(starts, step)))
     span = 1
     for _ in range(max_rounds):
-        # Positions [span, 2*span) are the known prefix [0, span) moved by one jump.
+        # Positions [span, 2*span) are the known prefix [0, span) moved by one jump;
+        # the jump table is squared in the same pass, so each round writes once.
         moved = prefix.join(jump, "u").select(
             "chain_url", F.col("v").alias("u"), (F.col("d") + F.lit(span)).alias("d")
         )
-        prefix = cut_lineage(prefix.unionByName(moved))
+        two = jump.alias("a").join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
+        squared = two.select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
+        prefix, jump = _split(cut_lineage(_tagged(prefix.unionByName(moved), squared)))
         span *= 2
         per_chain = prefix.groupBy("chain_url").agg(
             F.count("*").alias("n"), F.count_distinct("u").alias("distinct_u")
@@ -94,8 +101,6 @@ def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:
         open_chains = per_chain.filter((F.col("n") == span) & (F.col("distinct_u") == F.col("n")))
         if open_chains.isEmpty():
             break
-        two = jump.alias("a").join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
-        jump = cut_lineage(two.select(F.col("a.u").alias("u"), F.col("b.v").alias("v")))
     else:
         raise RuntimeError(f"chains longer than 2^{max_rounds} pages")
 
@@ -165,6 +170,21 @@ def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:
     return Chains(pages=page_rows, chains=chains)
 
 
+def _tagged(prefix: DataFrame, jump: DataFrame) -> DataFrame:
+    """Prefix rows (chain_url, u, d) and jump rows (u, v) in one frame, to write them together."""
+    p = prefix.select(F.lit("p").alias("_t"), "chain_url", "u", F.col("d").cast("bigint").alias("d"),
+                      F.lit(None).cast("string").alias("v"))
+    j = jump.select(F.lit("j").alias("_t"), F.lit(None).cast("string").alias("chain_url"), "u",
+                    F.lit(None).cast("bigint").alias("d"), "v")
+    return p.unionByName(j)
+
+
+def _split(both: DataFrame) -> tuple[DataFrame, DataFrame]:
+    prefix = both.filter(F.col("_t") == "p").select("chain_url", "u", "d")
+    jump = both.filter(F.col("_t") == "j").select("u", "v")
+    return prefix, jump
+
+
 def incomplete_chains(chains: Chains) -> DataFrame:
     """Chains whose pages were not all fetched: reason 'missing' or 'cycle'."""
     return chains.chains.filter(~F.col("complete")).select(

@@ -34,9 +34,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame in the reliable checkpoint folder and truncate its plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise a DataFrame as Parquet in the shared checkpoint folder and read it back.
+
+    One job computes and writes the rows (a reliable `checkpoint()` computes them
+    twice), and the returned plan starts from the written files, so later stages
+    neither grow the plan nor recompute the inputs, and a lost executor costs at
+    most the stage that was running.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
@@ -48,6 +56,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
 
 
