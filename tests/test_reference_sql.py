@@ -1,0 +1,20 @@
+"""Every job that has reference SQL returns exactly the rows the SQL states."""
+
+import pytest
+
+from sunledger.plans import jobs
+from sunledger.plans.reference import statements
+
+from compare import assert_same, duck
+
+STATEMENTS = statements()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_small_scale(spark, small_dir, name):
+    assert_same(getattr(jobs, name)(spark, small_dir), duck(small_dir), STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), STATEMENTS[name])
