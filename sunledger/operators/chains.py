@@ -70,7 +70,11 @@ def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:
 
 
 def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
-    """Chain assembly over latest list pages given as (url, kind, fetched_at, next_url)."""
+    """Chain assembly over latest list pages given as (url, kind, fetched_at, next_url).
+
+    Only chains that are still growing take part in a round: a chain whose path
+    ended, or that revisited a page, is set aside as soon as that is known.
+    """
     nodes = cut_lineage(nodes)
     known = nodes.select(F.col("url").alias("next_url"), F.lit(True).alias("_exists"))
     step = (
@@ -80,30 +84,33 @@ def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
         .select(F.col("url").alias("u"), F.col("next_url").alias("v"))
     )
     starts = nodes.filter(~has_param(F.col("url"), "p")).select(
-        F.col("url").alias("chain_url"), F.col("url").alias("u"), F.lit(0).alias("d")
+        F.col("url").alias("chain_url"), F.col("url").alias("u"), F.lit(0).cast("bigint").alias("d")
     )
 
-    prefix, jump = _split(cut_lineage(_tagged(starts, step)))
+    active, jump = _split_round(cut_lineage(_tagged(_mark(starts, 1), step)))[0:2]
+    finished = []
     span = 1
     for _ in range(max_rounds):
         # Positions [span, 2*span) are the known prefix [0, span) moved by one jump;
         # the jump table is squared in the same pass, so each round writes once.
-        moved = prefix.join(jump, "u").select(
+        moved = active.join(jump, "u").select(
             "chain_url", F.col("v").alias("u"), (F.col("d") + F.lit(span)).alias("d")
         )
         two = jump.alias("a").join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
         squared = two.select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
-        prefix, jump = _split(cut_lineage(_tagged(prefix.unionByName(moved), squared)))
         span *= 2
-        per_chain = prefix.groupBy("chain_url").agg(
-            F.count("*").alias("n"), F.count_distinct("u").alias("distinct_u")
-        )
-        open_chains = per_chain.filter((F.col("n") == span) & (F.col("distinct_u") == F.col("n")))
-        if open_chains.isEmpty():
+        grown = _mark(active.unionByName(moved), span)
+        active, jump, done = _split_round(cut_lineage(_tagged(grown, squared)))
+        finished.append(done)
+        if active.isEmpty():
             break
     else:
         raise RuntimeError(f"chains longer than 2^{max_rounds} pages")
 
+    prefix = finished[0]
+    for part in finished[1:]:
+        prefix = prefix.unionByName(part)
+
     # Cut every chain before the first page that repeats an earlier one.
     first_seen = Window.partitionBy("chain_url", "u")
     marked = prefix.withColumn("_first", F.min("d").over(first_seen))
@@ -170,19 +177,37 @@ def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
     return Chains(pages=page_rows, chains=chains)
 
 
+def _mark(prefix: DataFrame, span: int) -> DataFrame:
+    """Flag chains that are finished once positions [0, span) are known.
+
+    A chain is finished when it has no page at position span - 1 (its path ended)
+    or when a page repeats (it entered a cycle); otherwise it keeps growing.
+    """
+    chain = Window.partitionBy("chain_url")
+    seen = Window.partitionBy("chain_url", "u")
+    repeats = F.count(F.lit(1)).over(seen) > 1
+    return prefix.withColumn(
+        "_done",
+        (F.max("d").over(chain) < F.lit(span - 1)) | F.max(repeats.cast("int")).over(chain).cast("boolean"),
+    )
+
+
 def _tagged(prefix: DataFrame, jump: DataFrame) -> DataFrame:
-    """Prefix rows (chain_url, u, d) and jump rows (u, v) in one frame, to write them together."""
-    p = prefix.select(F.lit("p").alias("_t"), "chain_url", "u", F.col("d").cast("bigint").alias("d"),
-                      F.lit(None).cast("string").alias("v"))
-    j = jump.select(F.lit("j").alias("_t"), F.lit(None).cast("string").alias("chain_url"), "u",
+    """Prefix rows (chain_url, u, d, _done) and jump rows (u, v) in one frame, written together."""
+    p = prefix.select(
+        F.when(F.col("_done"), F.lit("done")).otherwise(F.lit("active")).alias("_t"),
+        "chain_url", "u", F.col("d").cast("bigint").alias("d"), F.lit(None).cast("string").alias("v"),
+    )
+    j = jump.select(F.lit("jump").alias("_t"), F.lit(None).cast("string").alias("chain_url"), "u",
                     F.lit(None).cast("bigint").alias("d"), "v")
     return p.unionByName(j)
 
 
-def _split(both: DataFrame) -> tuple[DataFrame, DataFrame]:
-    prefix = both.filter(F.col("_t") == "p").select("chain_url", "u", "d")
-    jump = both.filter(F.col("_t") == "j").select("u", "v")
-    return prefix, jump
+def _split_round(both: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    active = both.filter(F.col("_t") == "active").select("chain_url", "u", "d")
+    jump = both.filter(F.col("_t") == "jump").select("u", "v")
+    done = both.filter(F.col("_t") == "done").select("chain_url", "u", "d")
+    return active, jump, done
 
 
 def incomplete_chains(chains: Chains) -> DataFrame:
