@@ -13,11 +13,11 @@ period_typed AS (
 ),
 weekly_labels AS (
     SELECT *,
-           make_date(CAST(regexp_extract(period, '^(\d{4})-(\d{1,2})$', 1) AS INTEGER), 1, 1) AS jan1,
-           CAST(regexp_extract(period, '^(\d{4})-(\d{1,2})$', 2) AS INTEGER) AS w
+           make_date(TRY_CAST(regexp_extract(period, '^(\d{4})-(\d{1,2})$', 1) AS INTEGER), 1, 1) AS jan1,
+           TRY_CAST(regexp_extract(period, '^(\d{4})-(\d{1,2})$', 2) AS INTEGER) AS w
     FROM period_typed
     WHERE grain = 'w' AND regexp_matches(period, '^(\d{4})-(\d{1,2})$')
-          AND CAST(regexp_extract(period, '^(\d{4})-(\d{1,2})$', 2) AS INTEGER) <= 53
+          AND TRY_CAST(regexp_extract(period, '^(\d{4})-(\d{1,2})$', 2) AS INTEGER) <= 53
 ),
 weekly_batch AS (
     SELECT sid, CAST(isoyear(monday) AS INTEGER) AS year, CAST(week(monday) AS INTEGER) AS week,
@@ -28,7 +28,7 @@ weekly_batch AS (
           FROM weekly_labels)
 ),
 monthly_batch AS (
-    SELECT sid, 2000 + CAST(regexp_extract(period, '^([A-Za-z]{3}) (\d{2})$', 2) AS INTEGER) AS year,
+    SELECT sid, 2000 + TRY_CAST(regexp_extract(period, '^([A-Za-z]{3}) (\d{2})$', 2) AS INTEGER) AS year,
            CAST(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
                               lower(regexp_extract(period, '^([A-Za-z]{3}) (\d{2})$', 1))) AS INTEGER) AS month,
            generated_kwh, efficiency_kwh_per_kw, exported_kwh, fit_credit, low_kwh, high_kwh, average_kwh,
@@ -39,7 +39,7 @@ monthly_batch AS (
                             lower(regexp_extract(period, '^([A-Za-z]{3}) (\d{2})$', 1))) > 0
 ),
 yearly_batch AS (
-    SELECT sid, CAST(period AS INTEGER) AS year,
+    SELECT sid, TRY_CAST(period AS INTEGER) AS year,
            generated_kwh, efficiency_kwh_per_kw, exported_kwh, fit_credit, low_kwh, high_kwh, average_kwh,
            url, page_no, row_pos, fetched_at
     FROM period_typed WHERE grain = 'y' AND regexp_matches(period, '^\d{4}$')
