@@ -39,7 +39,7 @@ def _scaled(number: Column, unit: Column, factors: dict[str, str]) -> Column:
 def energy_kwh(text: Column, legacy: bool = False) -> Column:
     """Energy text to kWh. Units are case-sensitive: Wh, kWh, MWh.
 
-    `legacy=True` divides Wh by 100, as values loaded by the earlier collector were.
+    `legacy=True` divides Wh by 100, as earlier loads did, to compare with values they stored.
     """
     wh = "0.01" if legacy else "0.001"
     return _scaled(_number(text, QUANTITY), _unit(text, QUANTITY),

@@ -85,7 +85,7 @@ def ranking_listings(latest: DataFrame, legacy: bool = False) -> DataFrame:
 
     Columns url, row_pos, sid, id, name and row_country (the fourth cell's text).
     `legacy=True` reads id as the digits after the first 'id=' anywhere in the
-    raw href, which matches inside 'sid=' as the earlier collector did.
+    raw href, which also matches inside 'sid=', as earlier loads read it.
     """
     ranking = latest.filter(F.col("kind") == "ranking")
     exploded = ranking.select(

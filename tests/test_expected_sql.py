@@ -1,9 +1,9 @@
-"""Every job that has reference SQL returns exactly the rows the SQL states."""
+"""Every job with an SQL statement of its result returns exactly the rows the statement gives."""
 
 import pytest
 
 from sunledger.plans import jobs
-from sunledger.plans.reference import statements
+from sunledger.plans.expected_sql import statements
 
 from compare import assert_same, duck
 
