@@ -37,6 +37,13 @@ def conform(df: DataFrame, schema: StructType, keep: list[str] | None = None) ->
     return df.select(*cols, *[c for c in keep if c in df.columns])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop file system of the path."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class TableStore:
     """Stored tables under `root`, optionally seeded from a folder of 'pv_<name>' inputs.
 
@@ -56,6 +63,9 @@ class TableStore:
     def manifest(self) -> dict[str, str]:
         """Table name to snapshot path, from the newest complete manifest."""
         if self._manifest is None:
+            if not path_exists(self.spark, f"{self.root}/manifests"):
+                self._manifest = {}
+                return self._manifest
             try:
                 rows = self.spark.read.json(f"{self.root}/manifests")
             except AnalysisException:
