@@ -90,18 +90,26 @@ def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
     active, jump = _split_round(cut_lineage(_tagged(_mark(starts, 1), step)))[0:2]
     finished = []
     span = 1
-    for _ in range(max_rounds):
+    for _ in range(0, max_rounds, ROUNDS_PER_WRITE):
         # Positions [span, 2*span) are the known prefix [0, span) moved by one jump;
-        # the jump table is squared in the same pass, so each round writes once.
-        moved = active.join(jump, "u").select(
-            "chain_url", F.col("v").alias("u"), (F.col("d") + F.lit(span)).alias("d")
-        )
-        two = jump.alias("a").join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
-        squared = two.select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
-        span *= 2
-        grown = _mark(active.unionByName(moved), span)
-        active, jump, done = _split_round(cut_lineage(_tagged(grown, squared)))
-        finished.append(done)
+        # the jump table is squared in the same pass. Several rounds share one write.
+        done = []
+        for _ in range(ROUNDS_PER_WRITE):
+            moved = active.join(jump, "u").select(
+                "chain_url", F.col("v").alias("u"), (F.col("d") + F.lit(span)).alias("d")
+            )
+            two = jump.alias("a").join(jump.alias("b"), F.col("a.v") == F.col("b.u"))
+            jump = two.select(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
+            span *= 2
+            grown = _mark(active.unionByName(moved), span)
+            active = grown.filter(~F.col("_done")).drop("_done")
+            done.append(grown.filter(F.col("_done")))
+        settled = done[0]
+        for part in done[1:]:
+            settled = settled.unionByName(part)
+        written = cut_lineage(_tagged(active.withColumn("_done", F.lit(False)).unionByName(settled), jump))
+        active, jump, settled = _split_round(written)
+        finished.append(settled)
         if active.isEmpty():
             break
     else:
@@ -177,6 +185,9 @@ def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
     return Chains(pages=page_rows, chains=chains)
 
 
+ROUNDS_PER_WRITE = 2
+
+
 def _mark(prefix: DataFrame, span: int) -> DataFrame:
     """Flag chains that are finished once positions [0, span) are known.
 
