@@ -192,15 +192,18 @@ def _mark(prefix: DataFrame, span: int) -> DataFrame:
     """Flag chains that are finished once positions [0, span) are known.
 
     A chain is finished when it has no page at position span - 1 (its path ended)
-    or when a page repeats (it entered a cycle); otherwise it keeps growing.
+    or when a page repeats (it entered a cycle); otherwise it keeps growing. Both
+    facts come from aggregates keyed finer than or equal to the chain (with
+    map-side combining) joined back on chain_url, so a very long chain is never
+    held by one task the way a window over the chain would hold it.
     """
-    chain = Window.partitionBy("chain_url")
-    seen = Window.partitionBy("chain_url", "u")
-    repeats = F.count(F.lit(1)).over(seen) > 1
-    return prefix.withColumn(
-        "_done",
-        (F.max("d").over(chain) < F.lit(span - 1)) | F.max(repeats.cast("int")).over(chain).cast("boolean"),
+    per_page = prefix.groupBy("chain_url", "u").agg(
+        F.count(F.lit(1)).alias("_n"), F.max((F.col("d") == F.lit(span - 1)).cast("int")).alias("_tail")
     )
+    growing = per_page.groupBy("chain_url").agg(
+        ((F.max("_tail") == 1) & (F.max("_n") == 1)).alias("_grows")
+    )
+    return prefix.join(growing, "chain_url").select("chain_url", "u", "d", (~F.col("_grows")).alias("_done"))
 
 
 def _tagged(prefix: DataFrame, jump: DataFrame) -> DataFrame:

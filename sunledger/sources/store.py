@@ -19,19 +19,31 @@ from __future__ import annotations
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, NumericType, StructType
 
 from sunledger.schemas import SOURCES, TABLES
 from sunledger.sources.tables import table_path
 
 
+def _exact_cast(df: DataFrame, name: str, target) -> Column:
+    """ANSI cast that also fails when a decimal target would round the value."""
+    source = df.schema[name].dataType
+    cast = F.col(name).cast(target)
+    if isinstance(target, DecimalType) and isinstance(source, (DecimalType, NumericType)) and source != target:
+        changed = F.col(name).isNotNull() & (cast.cast(source) != F.col(name))
+        message = F.concat(F.lit(f"value of {name} does not fit {target.simpleString()}: "),
+                           F.col(name).cast("string"))
+        return F.when(changed, F.raise_error(message).cast(target)).otherwise(cast)
+    return cast
+
+
 def conform(df: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
     """Cast to a declared schema with ANSI casts, so a value that does not fit fails the job."""
     keep = keep or []
     cols = [
-        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        (_exact_cast(df, f.name, f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ]
     return df.select(*cols, *[c for c in keep if c in df.columns])

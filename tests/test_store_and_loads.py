@@ -58,3 +58,15 @@ def test_stopped_run_leaves_previous_snapshot(spark, small_dir):
     assert Counter(TableStore(spark, store.root).scan_table("country").collect()) == before
     ingest_countries(store, PageLoad(pages))
     assert Counter(store.scan_table("country").collect()) == before
+
+
+def test_decimal_that_would_round_fails_the_write(spark):
+    store = new_store(spark)
+    daily = spark.createDataFrame([(1, 1, "2026-07-01", "1.1234567")], "pk bigint, sid bigint, date string, g string")
+    daily = daily.select("pk", "sid", F.col("date").cast("date").alias("date"),
+                         F.col("g").cast("decimal(20,7)").alias("generated_kwh"))
+    with pytest.raises(Exception):
+        store.publish({"daily": daily})
+    ok = daily.withColumn("generated_kwh", F.lit("1.123456").cast("decimal(20,7)"))
+    store.publish({"daily": ok})
+    assert store.scan_table("daily").first()["generated_kwh"] == __import__("decimal").Decimal("1.123456")
