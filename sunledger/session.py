@@ -13,8 +13,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from the SparkContext or `spark.checkpoint.dir`. Only when neither is set
-    (a local session, as in tests) a private folder is created and registered.
+    Read from the SparkContext or `spark.checkpoint.dir`. Only a local session
+    (as in tests) without either gets a private folder; elsewhere that is an error,
+    because executors on other machines could not read a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +23,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors (e.g. on HDFS or object storage)"
+            )
         conf = tempfile.mkdtemp(prefix="sunledger-checkpoint-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
