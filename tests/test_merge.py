@@ -79,3 +79,17 @@ def test_surrogate_keys_and_dedupe(spark):
     facts = spark.createDataFrame([(1, None, 1.0), (2, None, 2.0), (3, 4, 3.0)], "pk bigint, sid bigint, v double")
     deduped = {(r.sid, r.pk, r.duplicates) for r in M.dedupe_by_key(facts, ["sid"]).collect()}
     assert deduped == {(None, 2, 1), (4, 3, 0)}
+
+
+def test_validate_rows_reasons_in_order(spark):
+    from sunledger.operators.lookup import validate_rows
+
+    # Made-up batch rows: a NULL key, a NULL date, an unknown system and a real key 0.
+    batch = spark.createDataFrame(
+        [(1, None, None), (2, 5, None), (3, 9, dt.date(2026, 1, 1)), (4, 0, dt.date(2026, 1, 1))],
+        "row_pos int, sid bigint, date date",
+    )
+    parent = spark.createDataFrame([(0,), (5,), (None,)], "sid bigint")
+    got = {r.row_pos: (r.reason, r.accepted) for r in validate_rows(batch, parent, ["date"]).collect()}
+    assert got == {1: ("missing_sid", False), 2: ("missing_required", False), 3: ("no_parent", False),
+                   4: (None, True)}
