@@ -53,10 +53,14 @@ class Chains:
 
 
 def _list_nodes(pages: DataFrame) -> DataFrame:
-    latest = latest_pages(pages, kinds=LIST_KINDS)
-    return latest.select(
-        "url", "kind", "fetched_at", next_url_of(F.col("url"), F.col("html")).alias("next_url")
-    )
+    """Latest list pages as (url, kind, fetched_at, next_url).
+
+    The Next link is read from every fetch before the latest-per-url reduction,
+    so page HTML never enters the shuffle of chain assembly.
+    """
+    latest = latest_pages(pages, kinds=LIST_KINDS, with_html=False,
+                          derived={"next_url": next_url_of(F.col("url"), F.col("html"))})
+    return latest.select("url", "kind", "fetched_at", "next_url")
 
 
 def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:

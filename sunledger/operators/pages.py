@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from sunledger.functions.urls import ENDPOINT_KINDS, page_kind
 
 
-def latest_pages(pages: DataFrame, kinds: list[str] | None = None, with_html: bool = True) -> DataFrame:
+def latest_pages(pages: DataFrame, kinds: list[str] | None = None, with_html: bool = True,
+                 derived: dict | None = None) -> DataFrame:
     """Latest successful fetch of every url: greatest fetched_at, then greatest fetch_id.
 
-    Non-200 fetches never count. `kinds` limits the result to some page kinds; the
+    Non-200 fetches never count. `derived` maps output names to column
+    expressions over a fetch (url, html, ...); they are evaluated on every fetch
+    before the shuffle, so only their (small) values travel with the winner when
+    `with_html=False`. `kinds` limits the result to some page kinds; the
     limit is applied before the shuffle (kind depends only on the url), and a cheap
     substring test on the endpoint reaches the Parquet scan as a pushed filter.
 
@@ -30,7 +34,10 @@ def latest_pages(pages: DataFrame, kinds: list[str] | None = None, with_html: bo
                 cond = c if cond is None else (cond | c)
             ok = ok.filter(cond)
         ok = ok.filter(page_kind(F.col("url")).isin(kinds))
-    payload = ["fetch_id", "fetched_at"] + (["html"] if with_html else [])
+    derived = derived or {}
+    if derived:
+        ok = ok.select("*", *[expr.alias(name) for name, expr in derived.items()])
+    payload = ["fetch_id", "fetched_at"] + (["html"] if with_html else []) + list(derived)
     best = ok.groupBy("url").agg(
         F.max_by(F.struct(*payload), F.struct("fetched_at", "fetch_id")).alias("_best")
     )
