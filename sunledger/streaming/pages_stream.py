@@ -52,8 +52,8 @@ class DailyPageStream:
     def _append_state(self, batch: DataFrame, epoch: int) -> None:
         attempt = uuid.uuid4().hex
         daily = batch.filter((F.col("status") == 200) & (page_kind(F.col("url")) == "daily"))
-        daily = daily.select("url", "fetch_id", "fetched_at", "html", F.lit("daily").alias("kind"))
-        daily = cut_lineage(daily)
+        # Used twice below; kept for this batch only (a lost block is re-read from the replayable source).
+        daily = daily.select("url", "fetch_id", "fetched_at", "html", F.lit("daily").alias("kind")).persist()
         meta = daily.select(
             "url", "fetch_id", "fetched_at", "kind",
             CH.next_url_of(F.col("url"), F.col("html")).alias("next_url"),
@@ -62,6 +62,7 @@ class DailyPageStream:
         tag = [F.lit(epoch).cast("bigint").alias("epoch"), F.lit(attempt).alias("attempt")]
         meta.select("*", *tag).write.mode("append").parquet(f"{self.state}/meta")
         rows.select("*", *tag).write.mode("append").parquet(f"{self.state}/rows")
+        daily.unpersist()
 
     def _rebuild(self, epoch: int) -> None:
         meta = _committed(self.spark.read.parquet(f"{self.state}/meta"))
