@@ -266,3 +266,20 @@ def redact(text: str, spans: str) -> str:
             out += [text[done:int(start)], f"[{kind.upper()}]"]
         done = max(done, int(end))
     return "".join(out) + text[done:]
+
+
+def redact_documents(docs: DataFrame, examples: int = 1000) -> DataFrame:
+    """`docs` with every span of personal data in `text` replaced by its kind in brackets.
+
+    All rows and columns stay; a null text stays null.
+    """
+    weights, place = fit_field(docs, examples).weights, docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field = SpanField(weights)
+        for batch in batches:
+            texts = [t and redact(t, written(find_spans(t, field)[1])) for t in batch.column(place).to_pylist()]
+            columns = [*batch.columns[:place], pa.array(texts, batch.column(place).type), *batch.columns[place + 1:]]
+            yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+
+    return docs.mapInArrow(run, docs.schema)
