@@ -79,16 +79,17 @@ def _index(docs: DataFrame, words: int, percent: int, frequent: int) -> DataFram
         asked = [np.frombuffer(k.as_py(), np.uint32) for k in table.column("keys")]
         keys, counts = np.unique(np.concatenate(asked), return_counts=True)
         keys, counts = keys[counts > 1], counts[counts > 1]
-        number = np.uint64(table.column("range")[0].as_py()) << np.uint64(32)
         back = [keys[look_up(keys, np.unique(a), np.ones(len(np.unique(a)), np.int32), 0) > 0] for a in asked]
-        return pa.table({"block": table.column("from"),
-                         "keys": pa.array([(number | k.astype(np.uint64)).tobytes() for k in back], pa.binary()),
-                         "counts": pa.array([look_up(k, keys, counts, 0).astype(np.int64).tobytes() for k in back],
+        return pa.table({"block": table.column("from"), "range": table.column("range"),
+                         "keys": pa.array([k.tobytes() for k in back], pa.binary()),
+                         "counts": pa.array([look_up(k, keys, counts, 0).astype(np.int32).tobytes() for k in back],
                                             pa.binary())})
 
     def order(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known = np.frombuffer(b"".join(answers.column("keys").to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(answers.column("counts").to_pylist()), np.int64)
+        packed = answers.column("keys").to_pylist()
+        known = np.frombuffer(b"".join(packed), np.uint32).astype(np.uint64) | np.repeat(
+            answers.column("range").to_numpy().astype(np.uint64) << np.uint64(32), [len(k) // 4 for k in packed])
+        counts = np.frombuffer(b"".join(answers.column("counts").to_pylist()), np.int32)
         by_key = np.argsort(known)
         known, counts = known[by_key], counts[by_key]
         out = []
@@ -113,7 +114,7 @@ def _index(docs: DataFrame, words: int, percent: int, frequent: int) -> DataFram
         return pa.Table.from_batches(out)
 
     requests = blocked.groupBy("block").applyInArrow(ask, "range int, `from` int, keys binary")
-    answers = requests.groupBy("range").applyInArrow(answer, "block int, keys binary, counts binary")
+    answers = requests.groupBy("range").applyInArrow(answer, "block int, range int, keys binary, counts binary")
     return cut_lineage(blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         order, "doc_id bigint, n_shingles bigint, set_key binary, entries array<bigint>, shingles array<bigint>"))
 
@@ -131,7 +132,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     known = cut_lineage(sets.join(waiting.select("node").distinct(), "node", "left_semi").select("node", "n", "shingles"))
     linked, hubs_each = sets.limit(0).select(F.col("node").alias("a"), F.col("node").alias("b")), 1
     while not waiting.isEmpty():
-        hubs = waiting.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(hubs_each)).alias("part")).agg(
+        # A component with most of a group's members gives all its hubs, and only the few others meet them.
+        sizes = waiting.groupBy("entry", "root").agg(F.count(F.lit(1)).alias("own"))
+        main = sizes.groupBy("entry").agg(F.sum("own").alias("all"), F.max(F.struct("own", "root")).alias("main")).where(
+            "2 * main.own > all").select("entry", F.col("main.root").alias("main"))
+        able = waiting.join(main, "entry", "left").where("main is null or root = main")
+        hubs = able.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(hubs_each)).alias("part")).agg(
             F.min(F.struct("node", "n", "root")).alias("hub"))
         pairs = waiting.join(hubs, "entry").where(
             (F.col("root") != F.col("hub.root")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
