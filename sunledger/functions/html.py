@@ -8,6 +8,8 @@ the patterns below do not try to be a general HTML parser.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,27 +38,10 @@ HREF_ATTR = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""
 FIRST_TEXT = r"^(?s)(?:<[^>]*>)*([^<]+)"
 # Leading and trailing Unicode white space (tabs and no-break spaces included).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Numeric character references, decimal or hexadecimal.
-NUMERIC_ENTITY = r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
-
-# Named character references decoded before '&amp;': (name, character) pairs
-# from the HTML standard's entity table, limited to those seen on text pages.
-NAMED_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-    ("&nbsp;", " "), ("&laquo;", "«"), ("&raquo;", "»"),
-    ("&copy;", "©"), ("&reg;", "®"), ("&deg;", "°"),
-    ("&middot;", "·"), ("&ndash;", "–"), ("&mdash;", "—"),
-    ("&lsquo;", "‘"), ("&rsquo;", "’"), ("&ldquo;", "“"),
-    ("&rdquo;", "”"), ("&hellip;", "…"), ("&euro;", "€"),
-    ("&pound;", "£"), ("&times;", "×"), ("&auml;", "ä"),
-    ("&ouml;", "ö"), ("&uuml;", "ü"), ("&eacute;", "é"),
-    ("&egrave;", "è"), ("&aacute;", "á"), ("&oacute;", "ó"),
-    ("&ntilde;", "ñ"), ("&ccedil;", "ç"), ("&szlig;", "ß"),
-    ("&aring;", "å"), ("&oslash;", "ø"),
-]
-
-
-NAMED_PATTERN = "&(?:" + "|".join(n[1:-1] for n, _ in NAMED_ENTITIES) + ");"
+# Character references: decimal, hexadecimal or named.
+ENTITY = r"&(?:#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
+# All named references of the HTML standard, as one text of names and characters.
+_NAMED = "\x01".join(f"&{name}\x02{char}" for name, char in html5.items() if name.endswith(";"))
 
 
 def _numeric_entity_char(ent: Column) -> Column:
@@ -78,33 +63,21 @@ def let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _entity_table() -> Column:
-    return F.array(*[F.struct(F.lit(n).alias("ref"), F.lit(ch).alias("char")) for n, ch in NAMED_ENTITIES])
+def _entity_char(ent: Column) -> Column:
+    """The character of one reference, or the reference itself when it names none."""
+    named = F.try_element_at(F.str_to_map(F.lit(_NAMED), F.lit("\x01"), F.lit("\x02")), ent)
+    return F.when(F.startswith(ent, F.lit("&#")), _numeric_entity_char(ent)).otherwise(F.coalesce(named, ent))
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode HTML character references; '&amp;' is decoded last so '&amp;lt;' stays '&lt;'.
-
-    Written as folds over small arrays so the expression stays compact however
-    often it is used; text without '&' is returned as is.
-    """
+    """Decode HTML character references, each once: '&amp;lt;' becomes '&lt;'."""
     return let(c, _decode)
 
 
 def _decode(c: Column) -> Column:
-    numeric = F.when(
-        c.contains("&#"),
-        F.aggregate(
-            F.array_distinct(F.regexp_extract_all(c, F.lit(NUMERIC_ENTITY), 0)),
-            c,
-            lambda acc, e: F.replace(acc, e, _numeric_entity_char(e)),
-        ),
-    ).otherwise(c)
-    named = F.when(
-        c.rlike(NAMED_PATTERN),
-        F.aggregate(_entity_table(), numeric, lambda acc, e: F.replace(acc, e["ref"], e["char"])),
-    ).otherwise(numeric)
-    return F.when(c.contains("&"), F.replace(named, F.lit("&amp;"), F.lit("&"))).otherwise(c)
+    between = F.split(c, ENTITY, -1)
+    chars = F.transform(F.concat(extract_all(c, ENTITY), F.array(F.lit(""))), _entity_char)
+    return F.when(c.contains("&"), F.array_join(F.zip_with(between, chars, lambda text, char: F.concat(text, char)), "")).otherwise(c)
 
 
 def trim_unicode(c: Column) -> Column:

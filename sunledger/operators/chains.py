@@ -52,28 +52,29 @@ class Chains:
     chains: DataFrame
 
 
-def _list_nodes(pages: DataFrame) -> DataFrame:
+def _list_nodes(pages: DataFrame, kinds: list[str]) -> DataFrame:
     """Latest list pages as (url, kind, fetched_at, next_url).
 
     The Next link is read from every fetch before the latest-per-url reduction,
     so page HTML never enters the shuffle of chain assembly.
     """
-    latest = latest_pages(pages, kinds=LIST_KINDS, with_html=False,
+    latest = latest_pages(pages, kinds=kinds, with_html=False,
                           derived={"next_url": next_url_of(F.col("url"), F.col("html"))})
     return latest.select("url", "kind", "fetched_at", "next_url")
 
 
-def assemble_page_chains(pages: DataFrame, max_rounds: int = 64) -> Chains:
+def assemble_page_chains(pages: DataFrame, kinds: list[str] = LIST_KINDS) -> Chains:
     """Follow Next links from every first page (a list url without a 'p' parameter).
 
     A chain ends at a page without a Next link (complete), at a link to a url that
     has no latest page (missing) or at a link back into the chain (cycle); the
-    repeated page is not listed twice. Chains of any length are followed.
+    repeated page is not listed twice. Chains of any length are followed. A link
+    never leads to a list of another kind, so `kinds` may leave out lists unseen.
     """
-    return assemble_from_nodes(_list_nodes(pages), max_rounds)
+    return assemble_from_nodes(_list_nodes(pages, kinds))
 
 
-def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
+def assemble_from_nodes(nodes: DataFrame) -> Chains:
     """Chain assembly over latest list pages given as (url, kind, fetched_at, next_url).
 
     Only chains that are still growing take part in a round: a chain whose path
@@ -94,7 +95,7 @@ def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
     active, jump = _split_round(cut_lineage(_tagged(_mark(starts, 1), step)))[0:2]
     finished = []
     span = 1
-    for _ in range(0, max_rounds, ROUNDS_PER_WRITE):
+    while True:
         # Positions [span, 2*span) are the known prefix [0, span) moved by one jump;
         # the jump table is squared in the same pass. Several rounds share one write.
         done = []
@@ -116,8 +117,6 @@ def assemble_from_nodes(nodes: DataFrame, max_rounds: int = 64) -> Chains:
         finished.append(settled)
         if active.isEmpty():
             break
-    else:
-        raise RuntimeError(f"chains longer than 2^{max_rounds} pages")
 
     prefix = finished[0]
     for part in finished[1:]:

@@ -9,6 +9,9 @@ rows in one task, and the keys do not depend on how the input was split.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,7 +138,7 @@ def patch_columns(target: DataFrame, patches: dict[str, tuple[DataFrame, list[st
     for c in required:
         ok = ok & F.col(c).isNotNull()
     fresh = cut_lineage(fresh.withColumn("_ok", ok))
-    rejected = fresh.filter(~F.col("_ok")).select(key, F.lit("no_parent").alias("reason"))
+    rejected = fresh.filter(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("no_parent"))
     created = assign_new_pks(fresh.filter(F.col("_ok")).drop("_ok"), [key], max_pk(target))
     result = existing.unionByName(created.withColumn("action", F.lit("created")).select(*cols, "action"))
     return result, rejected
@@ -145,15 +148,24 @@ def get_or_create(target: DataFrame, wanted: DataFrame, keys: list[str],
                   defaults: list[str]) -> DataFrame:
     """The stored row for every distinct wanted key, inserting missing ones.
 
-    Defaults fill inserted rows only; a key stored more than once is an error.
+    Defaults fill inserted rows only; NULL keys are equal, all columns but pk may be
+    keys, and a key stored more than once is an error.
     """
-    want = wanted.groupBy(*keys).agg(*[F.min(d).alias(d) for d in defaults])
-    stored = target.join(want.select(*keys), keys, "left_semi")
+    want = wanted.select(*keys, *defaults).distinct()
+    if defaults:
+        want = want.groupBy(*keys).agg(*[F.min(d).alias(d) for d in defaults])
+
+    def same(other: DataFrame) -> tuple[DataFrame, Column]:
+        """The other side's keys under names of their own, and the condition that all are equal or both NULL."""
+        named = other.select(*[F.col(k).alias(f"_same_{k}") for k in keys])
+        return named, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys])
+
+    stored = target.join(*same(want), "left_semi")
     repeated = stored.groupBy(*keys).count().filter(F.col("count") > 1)
     if not repeated.isEmpty():
         raise ValueError(f"several stored rows share a key of {keys}")
     found = stored.select(*target.columns, F.lit(False).alias("created"))
-    fresh = want.join(target.select(*keys), keys, "left_anti")
+    fresh = want.join(*same(target), "left_anti")
     created = assign_new_pks(fresh, keys, max_pk(target)).withColumn("created", F.lit(True))
     return found.unionByName(created.select(*target.columns, "created"))
 

@@ -9,6 +9,7 @@ checkpoint folder, seeded from the input folder, and return what they published.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from sunledger.operators.pages import latest_pages as _latest_pages
 from sunledger.plans import forecast as FC
 from sunledger.plans import pipeline as P
 from sunledger.plans import reports as RP
-from sunledger.session import scratch_path
+from sunledger.session import cut_lineage, scratch_path
 from sunledger.sources import files as FS
 from sunledger.sources import jdbc as DB
 from sunledger.sources.store import TableStore
@@ -388,3 +389,16 @@ def forecast_generation(spark: SparkSession, folder: str) -> DataFrame:
     return FC.forecast_daily(_t(spark, folder, "pv_daily"), _t(spark, folder, "pv_system"))
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out forecasts; the mean errors by system and overall are written beside them and logged."""
+    scored = cut_lineage(FC.backtest(_t(spark, folder, "pv_daily")))
+    errors = cut_lineage(FC.forecast_errors(scored))
+    overall = errors.where("sid is null").first()
+    if overall and overall.days:
+        logging.getLogger(__name__).info("forecast error %.3f kWh, last reading's error %.3f kWh over %d days",
+                                         overall.forecast_error, overall.naive_error, overall.days)
+    return scored
+
+
+def country_generation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return RP.country_generation(*(_t(spark, folder, t) for t in ("pv_daily", "pv_system", "pv_country")))

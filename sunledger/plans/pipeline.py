@@ -46,6 +46,7 @@ class PageLoad:
         self.pages = pages
         self.legacy = legacy
         self.materialize = materialize
+        self._by_kind: dict[str, DataFrame] = {}
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -56,12 +57,20 @@ class PageLoad:
     def chains(self) -> CH.Chains:
         return CH.assemble_page_chains(self.pages)
 
+    def chain_pages(self, kind: str) -> DataFrame:
+        """Pages of the chains of one kind of list; a full load assembles all kinds together, once."""
+        if self.materialize or "chains" in self.__dict__:
+            return self.chains.pages
+        if kind not in self._by_kind:
+            self._by_kind[kind] = CH.assemble_page_chains(self.pages, [kind]).pages
+        return self._by_kind[kind]
+
     @cached_property
     def countries(self) -> DataFrame:
         return X.extract_countries(self.latest)
 
     def listings(self, names: DataFrame) -> DataFrame:
-        return X.extract_systems(self.latest, self.chains.pages, names, legacy=self.legacy)
+        return X.extract_systems(self.latest, self.chain_pages("ranking"), names, legacy=self.legacy)
 
     @cached_property
     def specs(self) -> DataFrame:
@@ -73,11 +82,11 @@ class PageLoad:
 
     @cached_property
     def daily_rows(self) -> DataFrame:
-        return X.extract_daily_rows(self.latest, self.chains.pages)
+        return X.extract_daily_rows(self.latest, self.chain_pages("daily"))
 
     @cached_property
     def period_rows(self) -> DataFrame:
-        return X.extract_period_rows(self.latest, self.chains.pages)
+        return X.extract_period_rows(self.latest, self.chain_pages("period"))
 
     def batch(self, table: str) -> DataFrame:
         """Typed generation records of complete chains for a fact table."""

@@ -21,17 +21,17 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, NumericType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from sunledger.schemas import SOURCES, TABLES
 from sunledger.sources.tables import table_path
 
 
 def _exact_cast(df: DataFrame, name: str, target) -> Column:
-    """ANSI cast that also fails when a decimal target would round the value."""
+    """ANSI cast that also fails when a numeric target would round or cut the value."""
     source = df.schema[name].dataType
     cast = F.col(name).cast(target)
-    if isinstance(target, DecimalType) and isinstance(source, (DecimalType, NumericType)) and source != target:
+    if isinstance(target, NumericType) and isinstance(source, NumericType) and source != target:
         changed = F.col(name).isNotNull() & (cast.cast(source) != F.col(name))
         message = F.concat(F.lit(f"value of {name} does not fit {target.simpleString()}: "),
                            F.col(name).cast("string"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sunledger import schemas as S
 from sunledger.plans import jobs
-from sunledger.plans.forecast import forecast_daily
+from sunledger.plans.forecast import HALF_LIFE, SHRINKAGE, forecast_daily, forecast_errors
+from sunledger.plans.reports import country_generation
 from sunledger.sources import files as FS
 from sunledger.sources import jdbc as DB
 from sunledger.sources.tables import read_source
@@ -54,24 +55,46 @@ def test_jdbc_round_trip_keeps_decimals_and_null_keys(spark, small_dir):
     assert Counter(sliced.collect()) == Counter(systems.select(*S.column_names(S.SYSTEM)).collect())
 
 
-def test_forecast_matches_a_plain_least_squares_fit(spark):
-    rows = []
+def test_forecast_is_a_weighted_fit_of_the_whole_history(spark):
     start = dt.date(2026, 1, 1)
-    for i in range(40):
-        rows.append((i + 1, 1, start + dt.timedelta(days=i), 10.0 + 0.5 * i + (i % 3)))
+    ys = [10.0 + 0.5 * i + (i % 3) for i in range(40)]
+    rows = [(i + 1, 1, start + dt.timedelta(days=i), y) for i, y in enumerate(ys)]
     rows.append((100, 1, start + dt.timedelta(days=39), 99.0))  # a repeated key; the greater pk wins
     rows.append((101, 2, start, 4.0))
+    ys[39] = 99.0
     daily = spark.createDataFrame(rows, "pk bigint, sid bigint, date date, generated_kwh double").withColumn(
         "generated_kwh", F.col("generated_kwh").cast("decimal(18,6)"))
     systems = spark.createDataFrame([(1, 5000.0), (2, None)], "sid bigint, size double")
-    got = {(r.sid, r.date): float(r.predicted_kwh) for r in forecast_daily(daily, systems, 28, 3).collect()}
-    ys = {i: 10.0 + 0.5 * i + (i % 3) for i in range(40)}
-    ys[39] = 99.0
-    xs = np.arange(-27, 1, dtype=float)
-    slope, intercept = np.polyfit(xs, [ys[39 + int(x)] for x in xs], 1)
+    got = {(r.sid, r.date): float(r.predicted_kwh) for r in forecast_daily(daily, systems, 3).collect()}
+    x, y = np.arange(-39.0, 1.0), np.array(ys)
+    w = 2 ** (x / HALF_LIFE)
+    mean_x, mean_y = np.average(x, weights=w), np.average(y, weights=w)
+    slope = (w * (x - mean_x) * (y - mean_y)).sum() / ((w * (x - mean_x) ** 2).sum() + SHRINKAGE)
     for h in (1, 2, 3):
-        assert abs(got[(1, start + dt.timedelta(days=39 + h))] - max(0.0, intercept + slope * h)) < 1e-5
-    assert got[(2, start + dt.timedelta(days=1))] == 4.0
+        reach = HALF_LIFE * (1 - 2 ** (-h / HALF_LIFE))
+        assert abs(got[(1, start + dt.timedelta(days=39 + h))] - (mean_y + slope * (reach - mean_x))) < 1e-5
+        assert got[(2, start + dt.timedelta(days=h))] == 4.0
+
+
+def test_backtest_beats_the_last_reading(spark, small_dir):
+    scored = jobs.forecast_backtest(spark, small_dir.replace("sf0.001", "sf0.01"))
+    errors = forecast_errors(scored).where("sid is null").first()
+    assert errors.days > 100 and errors.forecast_error < errors.naive_error
+
+
+def test_country_report_by_hand(spark):
+    day = dt.date
+    daily = spark.createDataFrame(
+        [(1, 5, day(2026, 1, 1), 4.0, 1.0), (2, 5, day(2026, 1, 1), 6.0, None), (3, 5, day(2026, 1, 2), 2.0, None),
+         (4, 9, day(2026, 1, 2), None, 3.0)],
+        "pk long, sid long, date date, generated_kwh double, exported_kwh double")
+    systems = spark.createDataFrame([(1, 5, 7, 2000.0)], "pk long, sid long, country_sid long, size double")
+    countries = spark.createDataFrame([(1, 7, "old"), (2, 7, "Chile")], "pk long, sid long, name string")
+    rows = {r.country_sid: r for r in country_generation(daily, systems, countries).collect()}
+    chile, none = rows[7], rows[None]
+    assert (chile.country_name, chile.systems, float(chile.generated_kwh), chile.exported_kwh) == ("Chile", 1, 8.0, None)
+    assert chile.kwh_per_kw_day == 2.0
+    assert (none.country_name, none.generated_kwh, float(none.exported_kwh), none.kwh_per_kw_day) == (None, None, 3.0, None)
 
 
 def plan_text(df):
