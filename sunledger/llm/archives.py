@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.functions.html import let
+
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 END = "\r\n\r\n"
@@ -22,12 +24,16 @@ END = "\r\n\r\n"
 
 def base32_sha1(column: Column) -> Column:
     """SHA-1 of a string's UTF-8 bytes in upper-case base32, as payload digests are written."""
-    digest = F.sha1(column)
-    letters = []
-    for i in range(8):  # five hexadecimal digits are four letters
-        value = F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int")
-        letters += [F.substring(F.lit(BASE32), F.shiftright(value, s).bitwiseAND(31) + 1, 1) for s in (15, 10, 5, 0)]
-    return F.concat(*letters)
+
+    def letters(value: Column) -> Column:
+        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(value, s).bitwiseAND(31) + 1, 1)
+                          for s in (15, 10, 5, 0)])
+
+    def written(digest: Column) -> Column:  # five hexadecimal digits are four letters
+        values = F.array(*[F.conv(F.substring(digest, 5 * i + 1, 5), 16, 10).cast("int") for i in range(8)])
+        return F.array_join(F.transform(values, letters), "")
+
+    return let(F.sha1(column), written)
 
 
 def _record(kind: str, name: Column, fields: dict[str, Column | str | None], body: Column) -> Column:

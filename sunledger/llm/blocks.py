@@ -15,8 +15,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.words import mix
-
 BLOCK_BYTES = 8 << 20
 
 
@@ -29,12 +27,20 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFram
                        docs["text"].cast("string").alias("text")), blocks
 
 
-def by_range(keys: np.ndarray, ranges: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Deal keys to `ranges` ranges by hash; yields each range that has keys, and where its keys are."""
-    numbers = (mix(keys) % np.uint64(ranges)).astype(np.int32)
+def by_range(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each range that has keys, and where its keys are, in their order; `numbers` has the range of every key."""
     order = np.argsort(numbers, kind="stable")
     found, starts = np.unique(numbers[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(keys) else ()
+    yield from zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(numbers) else ()
+
+
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as differences, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).tobytes()
+
+
+def unpacked(keys: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(keys, np.uint64), dtype=np.uint64)
 
 
 def look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, missing: float) -> np.ndarray:

@@ -3,9 +3,11 @@
 Every byte is eight binary decisions, each made in the contexts of the last 0 to
 `depth` bytes. Krichevsky-Trofimov estimates of all depths are mixed by the
 context-tree weights, which depend only on counts. So the counts are added up over
-all texts, the weights are computed level by level (upwards by grouping, downwards
-by joining with the parent), and the result is a price in log10 for every n-gram
-that occurs. Blocks of texts receive the prices of their own n-grams only.
+all texts and the weights are computed level by level, upwards by grouping and
+downwards by joining with the parent. The lowest level, by far the largest, stays
+packed in ranges of contexts: a range has at most 65,536 n-grams for each of its
+contexts. The result is a price in log10 for every n-gram that occurs, of which
+blocks of texts receive their own only.
 
 A text is scored as its words in lower case (A-Z), joined by single spaces, and an
 end mark, so that the score is a probability of its sequence of words.
@@ -22,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.llm.blocks import by_range, in_blocks, look_up
-from sunledger.llm.words import LOWER, find_words, sums, text_slices
+from sunledger.llm.blocks import by_range, in_blocks, look_up, packed, unpacked
+from sunledger.llm.words import LOWER, find_words, mix, sums, text_slices
 from sunledger.session import cut_lineage
 
 END = 10
 _CHUNK = 2 << 20
+_BLOCK = 16 << 20
+_VALUES = [np.float64, np.float32]  # counts of words, prices of n-grams
 
 
 def held_out(doc_id: int | None) -> bool:
@@ -88,46 +92,56 @@ def _parent(depth: int) -> Column:
     return F.shiftleft(context, 8).bitwiseOR(F.col("node").bitwiseAND(255))
 
 
-def gram_prices(grams: DataFrame, depth: int) -> DataFrame:
-    """log10 probability of the last byte of each n-gram in `grams` (gram, n), given those before it.
+def mixed_estimates(level: DataFrame, depth: int) -> DataFrame:
+    """(node, one, left): what all shorter contexts say of each decision in contexts of `depth` bytes.
 
-    A node is a context and one of 255 decisions within a byte. n-grams with a count
-    of 0 only get a price and don't change others.
+    `level` has those nodes (a context and one of 255 decisions within a byte) with
+    their zeros and ones, and `deeper`, ln of the weighted probability of their
+    children. `one` is the part of the chance of a 1 that contexts up to `depth`
+    settle, and `left` the weight that remains for longer ones.
     """
-    byte = F.col("gram").bitwiseAND(255)
-    decisions = F.array(*[F.struct(
-        F.shiftleft(F.shiftright("gram", 8), 8).bitwiseOR(F.shiftright(byte, 8 - i).bitwiseOR(1 << i)).alias("node"),
-        F.shiftright(byte, 7 - i).bitwiseAND(1).alias("bit")) for i in range(8)])
-    made = grams.select("gram", "n", F.explode(decisions).alias("d")).select("gram", "n", "d.node", "d.bit")
-    level = made.groupBy("node").agg(F.sum(F.col("n") * (1 - F.col("bit"))).cast("double").alias("zeros"),
-                                     F.sum(F.col("n") * F.col("bit")).cast("double").alias("ones"))
-    level = cut_lineage(level.withColumn("weighted", _estimate(F.col("zeros"), F.col("ones"))).withColumn(
-        "stay", F.lit(1.0)))
-    levels = [level]
-    for d in range(depth, 0, -1):
-        level = level.groupBy(_parent(d).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
+    levels = []
+    for d in range(depth, -1, -1):
+        if levels:
+            level = levels[-1].groupBy(_parent(d + 1).alias("node")).agg(
+                F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
         own = _estimate(F.col("zeros"), F.col("ones"))
         level = level.withColumn("own", own).withColumn("most", F.greatest("own", "deeper")).withColumn(
             "weighted", F.col("most") + F.log(F.exp(F.col("own") - F.col("most")) + F.exp(
                 F.col("deeper") - F.col("most"))) - math.log(2))
-        level = cut_lineage(level.select("node", "zeros", "ones", "weighted", F.exp(
-            F.col("own") - math.log(2) - F.col("weighted")).alias("stay")))
-        levels.append(level)
+        levels.append(cut_lineage(level.select("node", "zeros", "ones", "weighted", F.exp(
+            F.col("own") - math.log(2) - F.col("weighted")).alias("stay"))))
     estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-    above = None
-    for d, level in enumerate(reversed(levels)):
-        if above is None:
-            mixed = level.select("node", (F.col("stay") * estimate).alias("one"), (1 - F.col("stay")).alias("left"))
-        else:
-            above = above.select(F.col("node").alias("parent"), F.col("one").alias("one_above"),
-                                 F.col("left").alias("left_above"))
-            mixed = level.withColumn("parent", _parent(d)).join(above, "parent").select(
-                "node", (F.col("one_above") + F.col("left_above") * F.col("stay") * estimate).alias("one"),
-                (F.col("left_above") * (1 - F.col("stay"))).alias("left"))
-        above = mixed
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return made.join(above.select("node", "one"), "node").groupBy("gram").agg(F.sum(F.log10(chance)).alias("price"))
+    above = levels.pop().select("node", (F.col("stay") * estimate).alias("one"), (1 - F.col("stay")).alias("left"))
+    for d in range(1, depth + 1):
+        above = above.select(F.col("node").alias("parent"), F.col("one").alias("one_above"),
+                             F.col("left").alias("left_above"))
+        above = levels.pop().withColumn("parent", _parent(d)).join(above, "parent").select(
+            "node", (F.col("one_above") + F.col("left_above") * F.col("stay") * estimate).alias("one"),
+            (F.col("left_above") * (1 - F.col("stay"))).alias("left"))
+    return above
+
+
+class _Lowest:
+    """The decisions of some n-grams in their full contexts, with their counts."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int):
+        place, byte = np.arange(8, dtype=np.uint64), (grams & np.uint64(255))[:, None]
+        decision = (np.uint64(1) << place) | (byte >> (np.uint64(8) - place))
+        self.bits = (byte >> (np.uint64(7) - place) & np.uint64(1)).astype(bool)
+        nodes, at = np.unique(((grams >> np.uint64(8) << np.uint64(8))[:, None] | decision).ravel(), return_inverse=True)
+        self.at = at.reshape(self.bits.shape)
+        repeated = np.repeat(counts, 8)
+        self.ones = np.bincount(at.ravel(), repeated * self.bits.ravel(), len(nodes))
+        self.zeros = np.bincount(at.ravel(), repeated * ~self.bits.ravel(), len(nodes))
+        context = nodes >> np.uint64(8) & np.uint64((1 << 8 * (depth - 1)) - 1)
+        self.parents = context << np.uint64(8) | nodes & np.uint64(255)
+
+
+def _numpy_log_gamma(x: np.ndarray) -> np.ndarray:
+    low, high, y = x * (x + 1) * (x + 2) * (x + 3), (x + 4) * (x + 5) * (x + 6) * (x + 7), x + 8
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(
+        low) - np.log(high)
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +152,15 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
 
 
+def _range(context: np.ndarray, ranges: int) -> np.ndarray:
+    """Range of each context, the same as `_range_of` gives for a column."""
+    return (context * np.uint64(40503) // np.uint64(65536) % np.uint64(ranges)).astype(np.int32)
+
+
+def _range_of(context: Column, ranges: int) -> Column:
+    return F.pmod(F.shiftright(context * 40503, 16), F.lit(ranges)).cast("int")
+
+
 def _ask(ranges: int, depth: int):
     """Distinct words and n-grams of a block with their counts in training texts, dealt to ranges."""
 
@@ -158,8 +181,10 @@ def _ask(ranges: int, depth: int):
         block, out = table.column("block")[0].as_py(), []
         for kind, parts in enumerate(found):
             keys, counts = _merged(parts)
-            out += [(kind, number, block, keys[at].tobytes(), counts[at].astype(np.int32).tobytes())
-                    for number, at in by_range(keys, ranges)]
+            numbers = _range(keys >> np.uint64(8) & np.uint64((1 << 8 * (depth - 1)) - 1), ranges) if kind else (
+                mix(keys) % np.uint64(ranges)).astype(np.int32)
+            out += [(kind, number, block, packed(keys[at]), counts[at].astype(np.int32).tobytes())
+                    for number, at in by_range(numbers)]
         kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds, strict=True)],
                         ["kind", "range", "from", "keys", "counts"])
@@ -168,14 +193,14 @@ def _ask(ranges: int, depth: int):
 
 
 def _asked(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [(np.frombuffer(k.as_py(), np.uint64), np.frombuffer(c.as_py(), np.int32))
+    return [(unpacked(k.as_py()), np.frombuffer(c.as_py(), np.int32))
             for k, c in zip(table.column("keys"), table.column("counts"), strict=True)]
 
 
 def _answers(kind: int, blocks: list[int], keys: list[np.ndarray], values: list[np.ndarray]) -> pa.Table:
     return pa.table({"block": pa.array(blocks, pa.int32()), "kind": pa.array([kind] * len(blocks), pa.int32()),
-                     "keys": pa.array([k.tobytes() for k in keys], pa.binary()),
-                     "values": pa.array([v.astype(np.float64).tobytes() for v in values], pa.binary())})
+                     "keys": pa.array([packed(k) for k in keys], pa.binary()),
+                     "values": pa.array([v.astype(_VALUES[kind]).tobytes() for v in values], pa.binary())})
 
 
 def _word_totals(table: pa.Table) -> pa.Table:
@@ -187,18 +212,38 @@ def _word_totals(table: pa.Table) -> pa.Table:
                     [*(look_up(k, keys, counts, 0) for k, _ in asked), summary])
 
 
-def _gram_totals(table: pa.Table) -> pa.Table:
-    keys, counts = _merged(_asked(table))
-    return pa.table({"range": pa.array(np.full(len(keys), table.column("range")[0].as_py(), np.int32)),
-                     "gram": pa.array(keys.astype(np.int64)), "n": pa.array(counts)})
+def _next_level(depth: int):
+    """Nodes one byte above the full contexts of a range, from the counts of all blocks."""
 
+    def run(table: pa.Table) -> pa.Table:
+        own = _Lowest(*_merged(_asked(table)), depth)
+        nodes, at = np.unique(own.parents, return_inverse=True)
+        weighted = _numpy_log_gamma(own.zeros + 0.5) + _numpy_log_gamma(own.ones + 0.5) - _numpy_log_gamma(
+            own.zeros + own.ones + 1) - math.log(math.pi)
+        return pa.table({"node": pa.array(nodes.astype(np.int64)), **{
+            name: pa.array(np.bincount(at, values, len(nodes)))
+            for name, values in (("zeros", own.zeros), ("ones", own.ones), ("deeper", weighted))}})
 
-def _gram_answers(table: pa.Table, prices: pa.Table) -> pa.Table:
-    keys = prices.column("gram").to_numpy().astype(np.uint64)
-    order = np.argsort(keys)
-    keys, values = keys[order], prices.column("price").to_numpy()[order]
-    asked = [k for k, _ in _asked(table)]
-    return _answers(1, table.column("from").to_pylist(), asked, [look_up(k, keys, values, np.nan) for k in asked])
+    return run
+
+
+def _gram_answers(depth: int):
+    """Prices of the n-grams of a range for every block that asked."""
+
+    def run(table: pa.Table, above: pa.Table) -> pa.Table:
+        asked = _asked(table)
+        grams, counts = _merged(asked)
+        own = _Lowest(grams, counts, depth)
+        nodes = above.column("node").to_numpy().astype(np.uint64)
+        order = np.argsort(nodes)
+        one, left = (look_up(own.parents, nodes[order], above.column(c).to_numpy()[order], np.nan)
+                     for c in ("one", "left"))
+        one = one + left * (own.ones + 0.5) / (own.zeros + own.ones + 1)
+        prices = np.where(own.bits, np.log10(one)[own.at], np.log10(1 - one)[own.at]).sum(1)
+        return _answers(1, table.column("from").to_pylist(), [k for k, _ in asked],
+                        [look_up(k, grams, prices, np.nan) for k, _ in asked])
+
+    return run
 
 
 def _score(depth: int):
@@ -207,9 +252,9 @@ def _score(depth: int):
     def known(answers: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
         own = [(k.as_py(), v.as_py()) for k, v, of in zip(answers.column("keys"), answers.column("values"),
                                                           answers.column("kind"), strict=True) if of.as_py() == kind]
-        keys = np.frombuffer(b"".join(k for k, _ in own), np.uint64)
+        keys = np.concatenate([unpacked(k) for k, _ in own] + [np.zeros(0, np.uint64)])
         order = np.argsort(keys)
-        return keys[order], np.frombuffer(b"".join(v for _, v in own), np.float64)[order]
+        return keys[order], np.frombuffer(b"".join(v for _, v in own), _VALUES[kind])[order]
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         names = ["doc_id", "held_out", "n_words", "n_known", "known_score", "score", "n_bytes", "words", "distinct"]
@@ -248,16 +293,16 @@ def score_texts(docs: DataFrame, depth: int = 5) -> DataFrame:
     per input row. Null texts and texts without words have only the end mark. A
     document without an id is never held out.
     """
-    blocked, blocks = in_blocks(docs)
+    blocked, blocks = in_blocks(docs, _BLOCK)
     requests = cut_lineage(blocked.groupBy("block").applyInArrow(
         _ask(blocks, depth), "kind int, range int, `from` int, keys binary, counts binary"))
-    grams = cut_lineage(requests.where("kind = 1").groupBy("range").applyInArrow(
-        _gram_totals, "range int, gram bigint, n bigint"))
-    prices = grams.select("range", "gram").join(gram_prices(grams.select("gram", "n"), depth), "gram")
+    grams = requests.where("kind = 1").groupBy("range")
+    above = mixed_estimates(cut_lineage(grams.applyInArrow(
+        _next_level(depth), "node bigint, zeros double, ones double, deeper double")), depth - 1)
+    above = above.select(_range_of(F.shiftright("node", 8), blocks).alias("range"), "node", "one", "left")
     schema = "block int, kind int, keys binary, values binary"
     answers = requests.where("kind = 0").groupBy("range").applyInArrow(_word_totals, schema).unionAll(
-        requests.where("kind = 1").groupBy("range").cogroup(prices.select("range", "gram", "price").groupBy(
-            "range")).applyInArrow(_gram_answers, schema))
+        grams.cogroup(above.groupBy("range")).applyInArrow(_gram_answers(depth), schema))
     scored = cut_lineage(blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         _score(depth), "doc_id bigint, held_out boolean, n_words bigint, n_known bigint, known_score double, "
                        "score double, n_bytes bigint, words bigint, distinct bigint"))
