@@ -14,10 +14,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
-_PIECE = 2 << 20
+_PIECE = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+
+def _powers(base: int, length: int) -> np.ndarray:
+    out = np.full(length, base, np.uint64)
+    out[0] = 1
+    return np.cumprod(out, out=out)
+
+
+_UP, _DOWN = _powers(_BASE, _PIECE), _powers(_INVERSE, _PIECE)
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.zeros(256, bool)
@@ -70,20 +79,17 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     hashes = np.empty(len(starts), np.uint64)
     word = 0
-    while word < len(starts):  # pieces of words, so that the powers need bounded memory
+    while word < len(starts):  # pieces that stay in the processor's cache; a longer word stands alone
         a = starts[word]
         upto = max(int(np.searchsorted(ends, a + _PIECE, "right")), word + 1)
         piece = data[a:ends[upto - 1]]
-        powers = np.full(len(piece), _BASE, np.uint64)
-        powers[0] = 1
-        np.cumprod(powers, out=powers)
+        short = len(piece) <= _PIECE
+        up = _UP[:len(piece)] if short else _powers(_BASE, len(piece))
+        down = _DOWN[:len(piece)] if short else _powers(_INVERSE, len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * powers, out=sums[1:])
-        back = np.full(len(piece), _INVERSE, np.uint64)
-        back[0] = 1
-        np.cumprod(back, out=back)
+        np.cumsum((piece.astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
         s, e = starts[word:upto] - a, ends[word:upto] - a
-        hashes[word:upto] = mix((sums[e] - sums[s]) * back[s])
+        hashes[word:upto] = mix((sums[e] - sums[s]) * down[s])
         word = upto
     return starts, ends, hashes, np.searchsorted(starts, offsets)
 
