@@ -9,7 +9,8 @@ second one there. Documents with the same set are joined once, as one class.
 
 Within a group of classes with a common index entry, all are compared with a few
 hubs, then with more, until the group is connected or every member was a hub, so
-large groups of near copies cost few comparisons and no link is missed.
+large groups of near copies cost few comparisons and no link is missed. Short bit
+marks of the sets rule out most pairs before their shingles are fetched.
 """
 
 from __future__ import annotations
@@ -40,8 +41,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
             tokens.append(mix(runs(hashes, short)[bounds[:-1][own]] + np.uint64(short)))
             texts.append(own)
     tokens, texts = np.concatenate(tokens), np.concatenate(texts)
-    order = np.lexsort((tokens, texts))
+    order = np.argsort(texts, kind="stable") if len(texts) > 1 else slice(None)
     tokens, texts = tokens[order], texts[order]
+    bounds = np.searchsorted(texts, np.arange(len(offsets))).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        tokens[start:end].sort()
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (texts[1:] != texts[:-1])
     return texts[new], tokens[new]
@@ -60,8 +64,17 @@ def _combinations(prefix: np.ndarray, counts: np.ndarray, size: int, frequent: i
     return np.concatenate([single, *pairs])
 
 
+def _marks(tokens: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of the set's tokens fall on it.
+
+    Two sets differ in at least as many tokens as their marks differ in bits.
+    """
+    odd = np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index(docs: DataFrame, words: int, percent: int, frequent: int) -> DataFrame:
-    """doc_id, n_shingles, the key of the set, and for sets that may have partners also entries and shingles."""
+    """doc_id, n_shingles, the key of the set, and for sets that may have partners also entries, shingles and marks."""
     blocked, ranges = in_blocks(docs)
 
     def ask(table: pa.Table) -> pa.Table:
@@ -99,24 +112,27 @@ def _index(docs: DataFrame, words: int, percent: int, frequent: int) -> DataFram
             bounds = np.searchsorted(texts, np.arange(rows.num_rows + 1))
             sizes = np.diff(bounds)
             keys = np.stack([sums_of(tokens, bounds), sums_of(mix(tokens ^ np.uint64(1)), bounds)], 1)
-            ranked = np.lexsort((tokens, often, texts))
-            entries, sets = [], []
+            entries, sets, marks = [], [], []
             for i, n in enumerate(sizes.tolist()):
                 size = n - -(-percent * n // 100) + 1 if n else 0
-                first = ranked[bounds[i]:min(bounds[i] + size + 1, bounds[i + 1])]
-                found = _combinations(tokens[first], often[first], size, frequent)
+                own, common = tokens[bounds[i]:bounds[i + 1]], often[bounds[i]:bounds[i + 1]]
+                first = np.argsort(common, kind="stable")[:size + 1]
+                found = _combinations(own[first], common[first], size, frequent)
                 entries.append(found.view(np.int64) if len(found) else None)
-                sets.append(tokens[bounds[i]:bounds[i + 1]].view(np.int64) if len(found) else None)
+                sets.append(own.view(np.int64) if len(found) else None)
+                marks.append(_marks(own) if len(found) else None)
             out.append(pa.record_batch({
                 "doc_id": rows.column("doc_id"), "n_shingles": pa.array(sizes.astype(np.int64)),
                 "set_key": pa.array([k.tobytes() for k in keys], pa.binary()),
-                "entries": pa.array(entries, pa.list_(pa.int64())), "shingles": pa.array(sets, pa.list_(pa.int64()))}))
+                "entries": pa.array(entries, pa.list_(pa.int64())), "shingles": pa.array(sets, pa.list_(pa.int64())),
+                "marks": pa.array(marks, pa.list_(pa.int64()))}))
         return pa.Table.from_batches(out)
 
     requests = blocked.groupBy("block").applyInArrow(ask, "range int, `from` int, keys binary")
     answers = requests.groupBy("range").applyInArrow(answer, "block int, range int, keys binary, counts binary")
     return cut_lineage(blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        order, "doc_id bigint, n_shingles bigint, set_key binary, entries array<bigint>, shingles array<bigint>"))
+        order, "doc_id bigint, n_shingles bigint, set_key binary, entries array<bigint>, shingles array<bigint>, "
+        "marks array<bigint>"))
 
 
 def sums_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -126,7 +142,7 @@ def sums_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): each class of equal sets that links to others, with the smallest class that it reaches."""
-    waiting = sets.select(F.explode("entries").alias("entry"), "node", "n")
+    waiting = sets.select(F.explode("entries").alias("entry"), "node", "n", "marks")
     crowded = waiting.groupBy("entry").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     waiting = cut_lineage(waiting.join(crowded.select("entry"), "entry").withColumn("root", F.col("node")))
     known = cut_lineage(sets.join(waiting.select("node").distinct(), "node", "left_semi").select("node", "n", "shingles"))
@@ -138,9 +154,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             "2 * main.own > all").select("entry", F.col("main.root").alias("main"))
         able = waiting.join(main, "entry", "left").where("main is null or root = main")
         hubs = able.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(hubs_each)).alias("part")).agg(
-            F.min(F.struct("node", "n", "root")).alias("hub"))
+            F.min(F.struct("node", "n", "root", "marks")).alias("hub"))
+        # Sets that are similar enough differ in at most this share of their tokens, and so do their marks.
+        unlike = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("hub.marks")[i])) for i in range(4))
         pairs = waiting.join(hubs, "entry").where(
-            (F.col("root") != F.col("hub.root")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")))
+            (F.col("root") != F.col("hub.root")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
+            & ((100 + percent) * unlike <= (100 - percent) * (F.col("n") + F.col("hub.n"))))
         pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
         left = known.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
         right = known.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
@@ -152,7 +171,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         met = hubs.select("entry", F.col("hub.node").alias("node"))
         roots = linked.select(F.col("a").alias("node"), F.col("b").alias("now"))
         rest = waiting.join(met, ["entry", "node"], "left_anti").join(roots, "node", "left").select(
-            "entry", "node", "n", F.coalesce("now", "node").alias("root"))
+            "entry", "node", "n", "marks", F.coalesce("now", "node").alias("root"))
         split = rest.groupBy("entry").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
         waiting = cut_lineage(rest.join(split.select("entry"), "entry"))
         hubs_each *= 8
@@ -171,7 +190,8 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, frequent: i
     """
     index = _index(docs, words, percent, frequent)
     sets = index.where("entries is not null").groupBy(F.col("set_key").alias("node")).agg(
-        F.first("n_shingles").alias("n"), F.first("entries").alias("entries"), F.first("shingles").alias("shingles"))
+        F.first("n_shingles").alias("n"), F.first("entries").alias("entries"), F.first("shingles").alias("shingles"),
+        F.first("marks").alias("marks"))
     linked = _links(cut_lineage(sets), percent)
     rows = index.select("doc_id", "n_shingles", "set_key").join(linked, F.col("set_key") == F.col("a"), "left").select(
         "doc_id", "n_shingles", F.coalesce("b", "set_key").alias("root"))

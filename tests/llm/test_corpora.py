@@ -43,7 +43,7 @@ def similar_texts():
 
 @pytest.mark.parametrize(("words", "percent", "frequent"), [(3, 90, 5000), (3, 85, 3)])
 def test_join_finds_every_link(spark, words, percent, frequent):
-    texts = similar_texts()
+    texts = similar_texts() + ["x" * (9 << 20) + " ba"] * 2  # so long that a task cuts its texts into several slices
     sets = []
     for text in texts:
         found = re.findall(WORD, (text or "").lower())
