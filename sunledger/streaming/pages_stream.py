@@ -9,8 +9,8 @@ never wins), assembles daily chains, and merges the rows of complete chains into
 the daily table, publishing a new snapshot. The result after the last batch
 equals a one-shot load over the whole page log.
 
-State files are written per (epoch, attempt); readers use one attempt per epoch,
-so an epoch replayed after a restart (the streaming checkpoint records progress)
+State files are written per (epoch, attempt), and a mark follows once all are
+there; readers use one marked attempt per epoch, so an epoch replayed after a restart (the streaming checkpoint records progress)
 neither loses nor repeats rows, and no file is ever overwritten.
 """
 
@@ -29,18 +29,12 @@ from sunledger.operators import normalize as N
 from sunledger.operators.lookup import validate_rows
 from sunledger.operators.merge import upsert_by_key
 from sunledger.session import cut_lineage, scratch_path
-from sunledger.sources.store import TableStore
+from sunledger.sources.store import TableStore, path_exists
 from sunledger.sources.tables import table_path
 
 DAILY_VALUES = [n for n, _ in S.DAILY_MEASURES]
 
 
-def _committed(df: DataFrame) -> DataFrame:
-    """Rows of one attempt per epoch (the smallest attempt id)."""
-    first = df.groupBy("epoch").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["epoch", "attempt"], "left_semi")
-
-
 class DailyPageStream:
     """A streaming load of the daily table from an arriving page log."""
 
@@ -49,6 +43,28 @@ class DailyPageStream:
         self.store = store
         self.state = f"{store.root}/stream_state"
 
+    def _mark(self, name: str, **values) -> None:
+        """Append one row that tells that the data it names is complete."""
+        row = self.spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+        row.write.mode("append").parquet(f"{self.state}/{name}")
+
+    def _first_base(self, base_daily: DataFrame) -> DataFrame:
+        """The daily table as it was when the stream first started, saved with the stream's state."""
+        marks = f"{self.state}/base_saved"
+        saved = None
+        if path_exists(self.spark, marks):
+            saved = self.spark.read.schema("path string").parquet(marks).agg(F.min("path")).first()[0]
+        if saved is None:
+            saved = f"{self.state}/base/{uuid.uuid4().hex}"
+            base_daily.write.parquet(saved)
+            self._mark("base_saved", path=saved)
+        return self.spark.read.schema(base_daily.schema).parquet(saved)
+
+    def _committed(self, name: str) -> DataFrame:
+        """State rows of one complete attempt per epoch; attempts cut off while writing don't count."""
+        first = self.spark.read.parquet(f"{self.state}/attempts").groupBy("epoch").agg(F.min("attempt").alias("attempt"))
+        return self.spark.read.parquet(f"{self.state}/{name}").join(first, ["epoch", "attempt"], "left_semi")
+
     def _append_state(self, batch: DataFrame, epoch: int) -> None:
         attempt = uuid.uuid4().hex
         daily = batch.filter((F.col("status") == 200) & (page_kind(F.col("url")) == "daily"))
@@ -62,17 +78,18 @@ class DailyPageStream:
         tag = [F.lit(epoch).cast("bigint").alias("epoch"), F.lit(attempt).alias("attempt")]
         meta.select("*", *tag).write.mode("append").parquet(f"{self.state}/meta")
         rows.select("*", *tag).write.mode("append").parquet(f"{self.state}/rows")
+        self._mark("attempts", epoch=epoch, attempt=attempt)
         daily.unpersist()
 
     def _rebuild(self, epoch: int) -> None:
-        meta = _committed(self.spark.read.parquet(f"{self.state}/meta"))
+        meta = self._committed("meta")
         latest = meta.groupBy("url").agg(
             F.max_by(F.struct("fetch_id", "fetched_at", "kind", "next_url"),
                      F.struct("fetched_at", "fetch_id")).alias("_b")
         ).select("url", "_b.fetch_id", "_b.fetched_at", "_b.kind", "_b.next_url")
         latest = cut_lineage(latest)
         chains = CH.assemble_from_nodes(latest.select("url", "kind", "fetched_at", "next_url"))
-        rows = _committed(self.spark.read.parquet(f"{self.state}/rows")).join(
+        rows = self._committed("rows").join(
             latest.select("url", "fetch_id"), ["url", "fetch_id"], "left_semi"
         ).drop("epoch", "attempt", "fetch_id")
         daily_rows = X.attach_chain_context(rows, chains.pages, "daily", [])
@@ -88,8 +105,11 @@ class DailyPageStream:
 
     def run(self, source: DataFrame, checkpoint: str, base_daily: DataFrame,
             available_now: bool = True):
-        """Start the stream; `base_daily` is the daily table the loads merge into."""
-        self.base_daily = cut_lineage(base_daily)
+        """Start the stream; `base_daily` is the daily table the loads merge into.
+
+        A restarted stream goes on with the table that its first start was given.
+        """
+        self.base_daily = self._first_base(base_daily)
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)

@@ -46,8 +46,14 @@ def test_stream_equals_one_shot_load_with_restart(spark, small_dir):
     while len(first.recentProgress) < 2:
         first.awaitTermination(1)
     first.stop()
-    second = DailyPageStream(spark, store).run(read_pages_stream(spark, arrivals, 1), checkpoint, base)
+    # Made up for the test: an attempt at the first batch that was cut off after half of its rows.
+    rows = f"{store.root}/stream_state/rows"
+    half = spark.read.parquet(rows).where("epoch = 0 and fetch_id % 2 = 0").withColumn("attempt", F.lit(""))
+    half.write.mode("append").parquet(rows)
+    # Another base has no effect on a restarted stream, which keeps the one it began with.
+    second = DailyPageStream(spark, store).run(read_pages_stream(spark, arrivals, 1), checkpoint, base.limit(0))
     second.awaitTermination()
+    assert second.exception() is None
 
     streamed = Counter(tuple(r) for r in TableStore(spark, store.root).scan_table("daily").select(*COLS).collect())
     pages = read_source(spark, small_dir, "pv_pages")
