@@ -8,6 +8,7 @@ a metadata record. The last two name the first by WARC-Concurrent-To, and
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -45,9 +46,11 @@ def _record(kind: str, name: Column, fields: dict[str, Column | str | None], bod
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00Z", least_bytes: int = 0,
-                   captures_per_file: int = 4000) -> None:
+                   captures_per_file: int = 4000, compression: str = "gzip") -> None:
     """Write every row of `pages` (page_id, url, html) to WARC files in the new folder `path`.
 
+    With `compression` "gzip" each file is compressed as a whole; "none" leaves it plain.
+
     Of captures with equal payloads of at least `least_bytes`, the one with the
     smallest page_id is a response and the others are revisits that refer to it.
     A null html is an empty payload; a null url leaves its field out.
@@ -83,7 +86,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
                                                     F.lit("\r\n")), F.lit("")),
                                 F.lit("payload-length: "), size.cast("string"), F.lit("\r\n")))
     rows.select(F.concat_ws(END, F.when(again, revisit).otherwise(response), request, metadata)).write.option(
-        "lineSep", END).option("maxRecordsPerFile", captures_per_file).text(path)
+        "lineSep", END).option("maxRecordsPerFile", captures_per_file).text(path, compression=compression)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -92,7 +95,9 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields (names in lower case) and the block of each record of an uncompressed archive."""
+    """The fields (names in lower case) and the block of each record of an archive, plain or compressed."""
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = 0
     while (start := content.find(b"WARC/", at)) >= 0:
         body = content.index(b"\r\n\r\n", start) + 4

@@ -142,12 +142,13 @@ def test_context_tree_by_definition(spark):
         assert rows[i].held_out == out[i]
 
 
-def test_archives_give_back_every_page(spark):
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_archives_give_back_every_page(spark, compression):
     html = {1: "<p>é</p>\r\n\r\nWARC/1.0\r\n\r\n", 2: "same", 3: "same", 4: None, 5: "", 6: "y" * 200000, 7: "same"}
     pages = spark.createDataFrame([(i, None if i == 2 else f"http://a.example/{i}\n", h) for i, h in html.items()],
                                   "page_id long, url string, html string")
     path = scratch_path(spark, "warc-test")
-    write_archives(pages, path, captures_per_file=2)
+    write_archives(pages, path, captures_per_file=2, compression=compression)
     captures = assemble(read_records(spark, path))
     rows = {r.page_id: r for r in captured_pages(captures).collect()}
     refers = {3: 2, 7: 2, 5: 4}
