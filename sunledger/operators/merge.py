@@ -144,6 +144,24 @@ def patch_columns(target: DataFrame, patches: dict[str, tuple[DataFrame, list[st
     return result, rejected
 
 
+def _same(other: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """The other side's keys under names of their own, and the condition that all are equal or both NULL."""
+    named = other.select(*[F.col(k).alias(f"_same_{k}") for k in keys])
+    return named, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys])
+
+
+def append_versions(target: DataFrame, batch: DataFrame) -> DataFrame:
+    """All stored rows, and each distinct batch record that no stored row equals in every column but pk.
+
+    NULLs are equal. `created` marks the added rows; nothing is updated, so a corrected
+    value stands beside the earlier one, and a second run adds nothing.
+    """
+    columns = [c for c in target.columns if c != "pk"]
+    fresh = batch.select(*columns).distinct().join(*_same(target, columns), "left_anti")
+    created = assign_new_pks(fresh, columns, max_pk(target)).withColumn("created", F.lit(True))
+    return target.withColumn("created", F.lit(False)).unionByName(created)
+
+
 def get_or_create(target: DataFrame, wanted: DataFrame, keys: list[str],
                   defaults: list[str]) -> DataFrame:
     """The stored row for every distinct wanted key, inserting missing ones.
@@ -155,17 +173,12 @@ def get_or_create(target: DataFrame, wanted: DataFrame, keys: list[str],
     if defaults:
         want = want.groupBy(*keys).agg(*[F.min(d).alias(d) for d in defaults])
 
-    def same(other: DataFrame) -> tuple[DataFrame, Column]:
-        """The other side's keys under names of their own, and the condition that all are equal or both NULL."""
-        named = other.select(*[F.col(k).alias(f"_same_{k}") for k in keys])
-        return named, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys])
-
-    stored = target.join(*same(want), "left_semi")
+    stored = target.join(*_same(want, keys), "left_semi")
     repeated = stored.groupBy(*keys).count().filter(F.col("count") > 1)
     if not repeated.isEmpty():
         raise ValueError(f"several stored rows share a key of {keys}")
     found = stored.select(*target.columns, F.lit(False).alias("created"))
-    fresh = want.join(*same(target), "left_anti")
+    fresh = want.join(*_same(target, keys), "left_anti")
     created = assign_new_pks(fresh, keys, max_pk(target)).withColumn("created", F.lit(True))
     return found.unionByName(created.select(*target.columns, "created"))
 

@@ -24,8 +24,10 @@ from sunledger.operators import relations as R
 from sunledger.operators import requests as Q
 from sunledger.operators.pages import latest_pages as _latest_pages
 from sunledger.plans import forecast as FC
+from sunledger.plans import monitoring as MO
 from sunledger.plans import pipeline as P
 from sunledger.plans import reports as RP
+from sunledger.plans import yields as Y
 from sunledger.session import cut_lineage, scratch_path
 from sunledger.sources import files as FS
 from sunledger.sources import jdbc as DB
@@ -308,6 +310,12 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return M.assign_surrogate_keys(_t(spark, folder, "pv_system"), found)
 
 
+def append_daily_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily table with every version of a record: changed ones are added beside the earlier ones."""
+    checked = L.validate_rows(_load(spark, folder).batch("daily"), _t(spark, folder, "pv_system"), ["date"])
+    return M.append_versions(_t(spark, folder, "pv_daily"), checked.where("accepted"))
+
+
 def dedupe_stored_facts(spark: SparkSession, folder: str) -> DataFrame:
     return M.dedupe_by_key(_t(spark, folder, "pv_daily"), ["sid", "date"])
 
@@ -359,6 +367,23 @@ def export_csv_tables(spark: SparkSession, folder: str) -> DataFrame:
     return FS.read_csv_folders(spark, base, S.SYSTEM, "country_dir")
 
 
+def export_generation_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all generation tables to CSV folders by country, table and year, and read them back."""
+    names = M.dedupe_by_key(_t(spark, folder, "pv_country"), ["sid"]).select(
+        F.col("sid").alias("country_sid"), F.lower("name").alias("country"))
+    owners = M.dedupe_by_key(_t(spark, folder, "pv_system").select("pk", "sid", "country_sid"), ["sid"]).join(
+        names, "country_sid").select("sid", "country")
+    schemas = {name: S.TABLES[name] for name in ("daily", "weekly", "monthly", "yearly")}
+    tables = {name: _t(spark, folder, f"pv_{name}").join(owners, "sid", "left").withColumns({
+        "country": F.coalesce("country", F.lit("unknown")), "year_dir": F.year("date") if name == "daily" else F.col("year"),
+    }).select("country", "year_dir", *S.column_names(schema)) for name, schema in schemas.items()}
+    base = scratch_path(spark, "csv")
+    FS.export_by_country(tables, base)
+    return FS.read_by_country(spark, base, schemas).select(
+        "country", "table", "year", "pk", "sid", "date", "week", "month", "generated_kwh", "efficiency_kwh_per_kw",
+        "exported_kwh", "peak_power", "peak_time", "conditions", "fit_credit", "low_kwh", "high_kwh", "average_kwh")
+
+
 def load_country_codes(spark: SparkSession, folder: str) -> DataFrame:
     return FS.country_codes(_t(spark, folder, "pv_country_lines"))
 
@@ -402,3 +427,25 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_generation_report(spark: SparkSession, folder: str) -> DataFrame:
     return RP.country_generation(*(_t(spark, folder, t) for t in ("pv_daily", "pv_system", "pv_country")))
+
+
+def estimate_yield_from_specs(spark: SparkSession, folder: str) -> DataFrame:
+    return Y.estimate_yields(_t(spark, folder, "pv_system"), _t(spark, folder, "pv_daily"))
+
+
+# -- checks of loaded data --------------------------------------------------
+
+def _loaded(spark: SparkSession, folder: str, load: P.PageLoad, table: str, value: str) -> DataFrame:
+    return P.loaded_facts(table, _t(spark, folder, f"pv_{table}"), _t(spark, folder, "pv_system"), load, [value])
+
+
+def daily_from_periods_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly generation after a load beside the sums of their days."""
+    load = _load(spark, folder)
+    return MO.compare_periods(*(_loaded(spark, folder, load, t, "generated_kwh") for t in ("daily", "weekly", "monthly")))
+
+
+def underperforming_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days after a load on which a system yielded far less than those around it."""
+    daily = cut_lineage(_loaded(spark, folder, _load(spark, folder), "daily", "efficiency_kwh_per_kw"))
+    return MO.underperforming_days(daily, _t(spark, folder, "pv_system"))

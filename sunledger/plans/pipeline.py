@@ -132,6 +132,21 @@ def merge_facts(table: str, target: DataFrame, systems: DataFrame, load: PageLoa
     return merged, rejected
 
 
+def loaded_facts(table: str, target: DataFrame, systems: DataFrame, load: PageLoad, values: list[str]) -> DataFrame:
+    """One row per key of a fact table as a load leaves it, with some of its values and the page's url.
+
+    The url is NULL where the stored record stays; of those with one key the greatest
+    pk counts. Without new keys to number, this is a single aggregate.
+    """
+    keys, order = S.MERGE_KEYS[table], ["fetched_at", "page_no", "row_pos"]
+    batch = validate_rows(load.batch(table), systems, S.REQUIRED[table][1:]).where("accepted")
+    rows = batch.select(*keys, *values, "url", F.lit(True).alias("_new"), *order).unionByName(
+        target.select(*keys, *values, F.lit(False).alias("_new"), "pk"), allowMissingColumns=True)
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values, "url"), F.struct("_new", *order, "pk")).alias("_w"))
+    return latest.select(*keys, "_w.*")
+
+
 def ingest_countries(store: TableStore, load: PageLoad) -> DataFrame:
     merged = merge_countries(store.scan_table("country"), load)
     store.publish({"country": merged}, keep=["action"])
