@@ -23,6 +23,14 @@ def _stars(edges: DataFrame, large: bool) -> DataFrame:
     return out.where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether each node points to one other only, and none that is pointed at points on."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("met")).unionAll(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("met")))
+    return ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("met").alias("met")).where(
+        "out > 1 or (out = 1 and met = 1)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(a, b) for each node a with an edge, with b the smallest node of its component; b itself has no row.
 
@@ -31,10 +39,6 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
                                                      ).distinct())
-    mark = None
-    while True:
+    while not _settled(edges):
         edges = cut_lineage(_stars(_stars(edges, large=True), large=False))
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges
-        mark = now
+    return edges
