@@ -7,7 +7,7 @@ identifier sequences occur; what a rule has used is not used again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Sentences of common licences and licence notices, by identifier.
@@ -67,21 +67,40 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def cut(text: Column) -> Column:
+    """The sentences of a text: each ends at a punctuation mark followed by white space."""
+    return F.split(text, r"(?<=[.!?;:])\s+")
+
+
+def known_parts(spark: SparkSession, sentences: dict[str, str]) -> tuple[dict[str, str], dict[str, list[str]]]:
+    """The identifier of each normalised part, and the identifiers of each known sentence's parts.
+
+    Known sentences are cut as texts are, since they may hold a ':' or ';' inside. The
+    parts of sentence `x` are `x.1`, `x.2` and so on, or `x` if there is only one; a part
+    that several sentences share has the identifier of the first.
+    """
+    cuts = spark.range(1).select(*[F.transform(cut(F.lit(t)), normalised) for t in sentences.values()]).first()
+    ids, parts = {}, {}
+    for name, found in zip(sentences, cuts, strict=True):
+        parts[name] = [ids.setdefault(part, f"{name}.{i}" if len(found) > 1 else name)
+                       for i, part in enumerate(found, 1)]
+    return ids, parts
+
+
 def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """Licences named or quoted in every text of `docs` (doc_id, text).
 
     A sentence ends at a punctuation mark followed by white space; a sentence that
     isn't known as a whole is looked up line by line. Returns doc_id, sentence_ids
-    (known sentences in text order) and licences (in rule order, each once); both are
-    empty for a null or empty text. One row per input row; other columns are not read.
+    (known sentences or their parts in text order) and licences (in rule order, each
+    once); both are empty for a null or empty text. One row per input row; other
+    columns are not read.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    spark = docs.sparkSession
-    texts = list(sentences.values())
-    plain = spark.range(1).select(*[normalised(F.lit(t)) for t in texts]).first()
-    known = F.create_map(*[F.lit(x) for pair in zip(plain, sentences, strict=True) for x in pair])
-    longest = 2 * max(map(len, texts))
+    identifiers, parts_of = known_parts(docs.sparkSession, sentences)
+    known = F.create_map(*[F.lit(x) for pair in identifiers.items() for x in pair])
+    longest = 2 * max(map(len, sentences.values()))
 
     def found(part: Column) -> Column:
         return F.when(F.length(part) <= longest, F.try_element_at(known, normalised(part)))
@@ -91,14 +110,14 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
         lines = F.transform(F.split(part, r"[\r\n]+"), found)
         return F.when(whole.isNotNull(), F.array(whole)).when(part.contains("\n"), lines).otherwise(F.array(whole))
 
-    parts = F.split(F.coalesce(docs["text"].cast("string"), F.lit("")), r"(?<=[.!?;:])\s+")
+    parts = cut(F.coalesce(docs["text"].cast("string"), F.lit("")))
     sequence = F.filter(F.flatten(F.transform(parts, ids)), lambda i: i.isNotNull())
     found_ids = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), sequence.alias("sentence_ids"))
 
     left = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     state = F.struct(left.alias("left"), F.array().cast("array<string>").alias("names"))
-    steps = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(" " + "  ".join(wanted) + " ").alias("wanted"))
-                      for name, wanted in rules])
+    steps = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(
+        f" {part} " for sentence in wanted for part in parts_of[sentence])).alias("wanted")) for name, wanted in rules])
 
     def apply(so_far: Column, rule: Column) -> Column:
         hit = F.contains(so_far["left"], rule["wanted"])

@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from sunledger.llm.jobs import vocabulary
-from sunledger.llm.licences import SENTENCES, find_licences
+from sunledger.llm.licences import RULES, SENTENCES, find_licences, known_parts
 from sunledger.llm.personal import find_patterns, find_personal_data, redact_documents
 from sunledger.llm.pieces import PieceCoder, encode_documents
 from sunledger.llm.quality import judge_quality
@@ -111,5 +111,14 @@ def test_licences_by_rule_order(spark):
     assert rows == {0: ["MIT"], 1: ["MIT", "CC-BY-NC-4.0"], 2: [], 3: [], 4: [], 5: ["BSD-2-Clause"], 6: ["BSD-3-Clause"]}
 
 
+def test_every_known_sentence_is_found_in_its_own_text(spark):
+    _, parts = known_parts(spark, SENTENCES)
+    rows = {r.doc_id: r for r in find_licences(documents(spark, list(SENTENCES.values()))).collect()}
+    assert [list(rows[i].sentence_ids) for i in range(len(SENTENCES))] == list(parts.values())
+    alone = {wanted[0]: name for name, wanted in reversed(RULES) if len(wanted) == 1}
+    for i, sentence in enumerate(SENTENCES):
+        assert list(rows[i].licences) == ([alone[sentence]] if sentence in alone else []), sentence
+
+
 def test_vocabulary_path_is_a_parameter():
     assert vocabulary(os.environ["TOKENIZER_DIR"]) == vocabulary()
