@@ -68,8 +68,18 @@ def normalised(sentence: Column) -> Column:
 
 
 def cut(text: Column) -> Column:
-    """The sentences of a text: each ends at a punctuation mark followed by white space."""
-    return F.split(text, r"(?<=[.!?;:])\s+")
+    """The sentences of a text, each as its normalised lines; lines without letters and digits are left out.
+
+    A sentence ends at a punctuation mark followed by white space, and at a line without
+    letters and digits, as between the title, the copyright line and the terms of a licence.
+    """
+    line_end = r"(?:\n|\r(?!\n))"
+    sentences = F.split(text, rf"(?<=[.!?;:])\s+|{line_end}[^\p{{L}}\p{{N}}]*{line_end}")
+    return F.transform(sentences, lambda s: F.filter(F.transform(F.split(s, r"[\r\n]+"), normalised), lambda x: x != ""))
+
+
+def joined(lines: Column) -> Column:
+    return F.array_join(lines, " ")
 
 
 def known_parts(spark: SparkSession, sentences: dict[str, str]) -> tuple[dict[str, str], dict[str, list[str]]]:
@@ -79,7 +89,7 @@ def known_parts(spark: SparkSession, sentences: dict[str, str]) -> tuple[dict[st
     parts of sentence `x` are `x.1`, `x.2` and so on, or `x` if there is only one; a part
     that several sentences share has the identifier of the first.
     """
-    cuts = spark.range(1).select(*[F.transform(cut(F.lit(t)), normalised) for t in sentences.values()]).first()
+    cuts = spark.range(1).select(*[F.transform(cut(F.lit(t)), joined) for t in sentences.values()]).first()
     ids, parts = {}, {}
     for name, found in zip(sentences, cuts, strict=True):
         parts[name] = [ids.setdefault(part, f"{name}.{i}" if len(found) > 1 else name)
@@ -91,8 +101,8 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
                   rules: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """Licences named or quoted in every text of `docs` (doc_id, text).
 
-    A sentence ends at a punctuation mark followed by white space; a sentence that
-    isn't known as a whole is looked up line by line. Returns doc_id, sentence_ids
+    A sentence that isn't known as a whole is looked up line by line, and without its
+    first lines, which may be a title or copyright line. Returns doc_id, sentence_ids
     (known sentences or their parts in text order) and licences (in rule order, each
     once); both are empty for a null or empty text. One row per input row; other
     columns are not read.
@@ -100,15 +110,24 @@ def find_licences(docs: DataFrame, sentences: dict[str, str] | None = None,
     sentences, rules = sentences or SENTENCES, rules or RULES
     identifiers, parts_of = known_parts(docs.sparkSession, sentences)
     known = F.create_map(*[F.lit(x) for pair in identifiers.items() for x in pair])
-    longest = 2 * max(map(len, sentences.values()))
+    endings = sorted({" ".join(part.split(" ")[-2:]) for part in identifiers})
+    most_words = max(part.count(" ") + 1 for part in identifiers)
 
     def found(part: Column) -> Column:
-        return F.when(F.length(part) <= longest, F.try_element_at(known, normalised(part)))
-
-    def ids(part: Column) -> Column:
-        whole = found(part)
-        lines = F.transform(F.split(part, r"[\r\n]+"), found)
-        return F.when(whole.isNotNull(), F.array(whole)).when(part.contains("\n"), lines).otherwise(F.array(whole))
+        return F.try_element_at(known, part)
+
+    def last_lines(lines: Column) -> Column:
+        """The longest known sentence made of the last two or more lines, but not of all."""
+        n = F.size(lines)
+        starts = F.when((n > 2) & F.substring_index(joined(F.slice(lines, -2, 2)), " ", -2).isin(endings),
+                        F.sequence(F.greatest(F.lit(2), n - most_words + 1), n - 1))
+        hits = F.transform(starts, lambda i: found(joined(F.slice(lines, i, n))))
+        return F.slice(F.filter(hits, lambda i: i.isNotNull()), 1, 1)
+
+    def ids(lines: Column) -> Column:
+        whole = F.array(found(joined(lines)))
+        return F.when((F.size(lines) < 2) | whole[0].isNotNull(), whole).otherwise(
+            F.concat(F.transform(lines, found), F.coalesce(last_lines(lines), F.array().cast("array<string>"))))
 
     parts = cut(F.coalesce(docs["text"].cast("string"), F.lit("")))
     sequence = F.filter(F.flatten(F.transform(parts, ids)), lambda i: i.isNotNull())

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 from sentencepiece import SentencePieceProcessor
@@ -120,5 +121,19 @@ def test_every_known_sentence_is_found_in_its_own_text(spark):
         assert list(rows[i].licences) == ([alone[sentence]] if sentence in alone else []), sentence
 
 
+def test_licence_files_with_title_copyright_line_and_wrapped_lines(spark):
+    # The copyright line is made up for the test.
+    top = "{} License\n{}Copyright (c) 2020 Some Author\n{}"
+    terms = {"MIT": ["mit-grant", "mit-notice"], "BSD-3-Clause": ["bsd-grant", "bsd-endorse"]}
+    texts, expected = [], []
+    for name, sentences in terms.items():
+        for gap in ("\n", ""):
+            text = top.format(name, gap, gap) + "\n\n".join(textwrap.fill(SENTENCES[x], 60) for x in sentences) + "\n"
+            texts += [text, text.replace("\n", "\r\n"), text.replace("\n", "\r"), textwrap.indent(text, " * ", lambda _: True)]
+            expected += [[name]] * 4
+    rows = {r.doc_id: list(r.licences) for r in find_licences(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == expected
+
+
 def test_vocabulary_path_is_a_parameter():
     assert vocabulary(os.environ["TOKENIZER_DIR"]) == vocabulary()
