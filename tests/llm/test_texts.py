@@ -135,5 +135,18 @@ def test_licence_files_with_title_copyright_line_and_wrapped_lines(spark):
     assert [rows[i] for i in range(len(texts))] == expected
 
 
+def test_common_licences_in_full_and_in_short(spark):
+    notice = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser "
+              "General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or "
+              "(at your option) any later version.\n")
+    endorse = SENTENCES["bsd-endorse"].replace("the copyright holder", "Some University")
+    cases = [(notice, "LGPL-2.1-or-later"), (SENTENCES["lgpl2.1-text"] + "\n\nHow to apply\n\n" + notice, "LGPL-2.1-only"),
+             (SENTENCES["apache-text"], "Apache-2.0"), (SENTENCES["bsd-grant"] + "\n\n3. " + endorse, "BSD-3-Clause"),
+             ("// SPDX-License-Identifier: MPL-2.0\n\nint x;", "MPL-2.0"), (SENTENCES["agpl3-text"], "AGPL-3.0-only"),
+             (SENTENCES["isc-grant"], "ISC"), (SENTENCES["unlicense"], "Unlicense")]
+    rows = {r.doc_id: list(r.licences) for r in find_licences(documents(spark, [text for text, _ in cases])).collect()}
+    assert [rows[i] for i in range(len(cases))] == [[name] for _, name in cases]
+
+
 def test_vocabulary_path_is_a_parameter():
     assert vocabulary(os.environ["TOKENIZER_DIR"]) == vocabulary()
