@@ -82,8 +82,11 @@ def fences(measured: DataFrame, width: float = 4.0, smallest: int = 200) -> Data
     """The upper fence of each measure by language and source.
 
     A fence is the median plus `width` times the distance from the median to the
-    upper quartile, plus the measure's slack. Sketches of a language's sources are
-    merged for sources with fewer than `smallest` texts.
+    upper quartile, plus the measure's slack. Sources with fewer than `smallest` texts
+    share a fence from the merged sketches of the language's small sources, or of all
+    its sources if the small ones have fewer than `smallest` texts together. No fence
+    lies above the median fence of the language's sources, so that a source with many
+    bad texts doesn't set its own standard.
     """
     def fence(sketch: str, slack: float) -> Column:
         upper, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.75, 0.5))
@@ -91,11 +94,19 @@ def fences(measured: DataFrame, width: float = 4.0, smallest: int = 200) -> Data
 
     groups = measured.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("texts"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    langs = groups.groupBy(F.col("lang").alias("all_lang")).agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
-    return groups.join(langs, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
+    small = F.col("texts") < smallest
+    langs = groups.groupBy(F.col("lang").alias("all_lang")).agg(
+        F.sum(F.when(small, F.col("texts")).otherwise(0)).alias("small_texts"),
+        *[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES],
+        *[F.kll_merge_agg_double(F.when(small, F.col(m))).alias(f"small_{m}") for m in MEASURES])
+    own = cut_lineage(groups.join(langs, F.col("lang").eqNullSafe(F.col("all_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"),
-        *[F.when(F.col("texts") >= smallest, fence(m, slack)).otherwise(fence(f"all_{m}", slack)).alias(f"max_{m}")
-          for m, slack in MEASURES.items()])
+        *[F.when(~small, fence(m, slack)).when(F.col("small_texts") >= smallest, fence(f"small_{m}", slack))
+          .otherwise(fence(f"all_{m}", slack)).alias(f"own_{m}") for m, slack in MEASURES.items()]))
+    usual = own.groupBy(F.col("of_lang").alias("usual_lang")).agg(
+        *[F.percentile_approx(f"own_{m}", 0.5).alias(f"usual_{m}") for m in MEASURES])
+    return own.join(usual, F.col("of_lang").eqNullSafe(F.col("usual_lang"))).select(
+        "of_lang", "of_source", *[F.least(f"own_{m}", f"usual_{m}").alias(f"max_{m}") for m in MEASURES])
 
 
 def judge_quality(docs: DataFrame, width: float = 4.0, smallest: int = 200) -> DataFrame:

@@ -104,6 +104,19 @@ def test_quality_counts_and_fences(spark):
     assert judge_quality(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_bad_texts_do_not_raise_the_fence_of_their_source(spark):
+    # Made-up texts; a third of those of the source "spam" are full of symbols.
+    random.seed(11)
+    rows = []
+    for source, n in (("spam", 900), ("a", 210), ("b", 210), ("c", 30), ("d", 30)):
+        for i in range(n):
+            bad = source == "spam" and i % 3 == 0
+            words = ["".join(random.choices("aeioustn", k=5)) + "##" * bad for _ in range(40)]
+            rows.append((len(rows), " ".join(words), "en", source, int(bad)))
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, DOC)).collect()}
+    assert all(kept[i] != bool(bad) for i, *_, bad in rows)
+
+
 def test_licences_by_rule_order(spark):
     mit = SENTENCES["mit-grant"].replace(" to ", "\nto ") + "\n\n" + SENTENCES["mit-notice"]
     texts = [mit, "Some text.\nLicensed under CC BY-NC 4.0.\nMore of it. Released under the MIT License.", None, "",
