@@ -7,27 +7,31 @@ columns of `documents`. `folder` holds the table `benchmark`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.jobs import read_table, vocabulary
 from sunledger.llm.overlap import find_overlap
 from sunledger.llm.personal import redact_documents
 from sunledger.llm.pieces import encode_documents
-from sunledger.llm.quality import judge_quality
+from sunledger.llm.quality import judge_quality, row_key
 from sunledger.llm.similar import join_similar
 from sunledger.session import cut_lineage
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Rows of `docs` with (`left_semi`) or without (`left_anti`) their doc_id in `ids`; nulls match."""
-    ids = ids.select(F.col("doc_id").alias("listed")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(F.col("listed")), how)
+def _with_ids(docs: DataFrame, ids: DataFrame, how: str, key: Column | None = None) -> DataFrame:
+    """Rows of `docs` with (`left_semi`) or without (`left_anti`) their doc_id in `ids`; nulls match.
+
+    With `key`, a hash of the row, it must equal the second column of `ids` too.
+    """
+    ids = ids.toDF("listed", *["listed_key"][:len(ids.columns) - 1]).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("listed"))
+    return docs.join(ids, same if key is None else same & key.eqNullSafe(F.col("listed_key")), how)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the quality rules. Rows with one doc_id stay together if any of them passes."""
-    return _with_ids(docs, judge_quality(docs).where("kept"), "left_semi")
+    """Drop documents that fail the quality rules, each row by itself."""
+    return _with_ids(docs, judge_quality(docs).where("kept").select("doc_id", "row_key"), "left_semi", row_key(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,13 +40,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     Documents without an id can't be told apart; of those, only equal texts are dropped.
     """
     kept = join_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _with_ids(docs, kept, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _with_ids(docs, kept.select("doc_id"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, each row by itself."""
     found = find_overlap(docs, read_table(spark, folder, "benchmark")).where("contaminated")
-    return _with_ids(docs, found.where("doc_id is not null"), "left_anti")
+    return _with_ids(docs, found.select("doc_id", "text_key"), "left_anti", F.xxhash64(docs["text"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,7 +47,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold passages of benchmark items."""
-    return find_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("hits")
+    found = find_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.drop("hits", "text_key")
 
 
 def group_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,4 +85,4 @@ def list_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules of their language and source."""
-    return judge_quality(read_table(spark, folder, "documents"))
+    return judge_quality(read_table(spark, folder, "documents")).drop("row_key")

@@ -53,8 +53,8 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
     `benchmark` has item_id and text; an item with fewer words is one window. Returns
     doc_id, n_words, n_hit (words inside any occurrence of a window), n_items (items
     with occurring windows), items_sha256 (of their ids, sorted as strings and joined
-    by commas), hits (start and end word of every occurrence) and contaminated
-    (n_hit > 0), one row per input row. Null texts and texts without words have
+    by commas), hits (start and end word of every occurrence), contaminated
+    (n_hit > 0) and text_key (xxhash64 of the text), one row per input row. Null texts and texts without words have
     neither words nor hits. Items with a null id count as one item named by an empty id.
     """
     rows = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"].cast("string").alias("text"),
@@ -113,4 +113,4 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Dat
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
         F.size(F.coalesce("items", none)).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(F.coalesce("items", none), ","), 256).alias("items_sha256"),
-        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), "hits")
+        (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"), "hits", "text_key")

@@ -64,18 +64,24 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         some = np.maximum(words, 1)
         shares = [symbols / np.maximum(chars, 1), capitals / np.maximum(chars, 1), repeated / some,
                   lines[:, 0] / np.maximum(lines[:, 1], 1), sums(echoes, bounds) / some]
-        names = ["doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        names = ["doc_id", "lang", "source", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                  *MEASURES]
         yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), rows.column("lang"), rows.column("source"),
+            [*map(rows.column, names[:4]),
              *map(pa.array, (words, chars, symbols, lines[:, 0], repeated)), *map(pa.array, shares)], names)
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of text, language and source that tells rows with the same doc_id, or none, apart."""
+    columns = [docs[c].cast("string") for c in ("text", "lang", "source")]
+    return F.xxhash64(*columns, *[c.isNull() for c in columns])
+
+
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Counts and measures of every text of `docs` (doc_id, text, lang, source), a row for each row."""
-    schema = f"doc_id bigint, lang string, source string, {COUNTS}, " + ", ".join(f"{m} double" for m in MEASURES)
+    schema = f"doc_id bigint, lang string, source string, row_key bigint, {COUNTS}, " + ", ".join(f"{m} double" for m in MEASURES)
     return docs.select(docs["doc_id"].cast("bigint"), docs["text"].cast("string"), docs["lang"].cast("string"),
-                       docs["source"].cast("string")).mapInArrow(_measure, schema)
+                       docs["source"].cast("string"), row_key(docs).alias("row_key")).mapInArrow(_measure, schema)
 
 
 def fences(measured: DataFrame, width: float = 4.0, smallest: int = 200) -> DataFrame:
@@ -114,8 +120,8 @@ def judge_quality(docs: DataFrame, width: float = 4.0, smallest: int = 200) -> D
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (fewer than 20 words, or over 30 % of the words in repeated 8-word
-    windows) and kept (not base_failed and within all fences of the text's
-    language and source), with one row per input row. Null and empty texts have no
+    windows), kept (not base_failed and within all fences of the text's language and
+    source) and row_key (see `row_key`), with one row per input row. Null and empty texts have no
     words and are not kept; a null language or source is a group of its own.
     """
     measured = cut_lineage(measure_texts(docs))
@@ -127,4 +133,4 @@ def judge_quality(docs: DataFrame, width: float = 4.0, smallest: int = 200) -> D
     same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return measured.join(limits, same_group, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept"))
+        failed.alias("base_failed"), (~failed & F.coalesce(within, F.lit(True))).alias("kept"), "row_key")

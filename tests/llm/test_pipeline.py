@@ -10,3 +10,17 @@ def test_stages_keep_columns_and_take_effect(spark, odd_dir):
     assert good.columns == columns and 0 < good.count() < before
     result = corpus_pipeline.run(spark, odd_dir)
     assert 0 < result.count() < good.count() and "ids" in result.columns
+
+
+def test_rows_without_an_id_are_judged_one_by_one(spark, tmp_path):
+    # Made-up texts: a good one, one that is too short, and one with a benchmark passage.
+    passage = " ".join(f"item{i}" for i in range(12))
+    good = " ".join(f"word{i}" for i in range(40))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, text, "en", None, len(text)) for text in (good, "too short", f"{good} {passage}")],
+                                     "doc_id long, text string, lang string, source string, n_chars long")
+        kept = corpus_pipeline.keep_good_texts(spark, docs, str(tmp_path))
+        assert sorted(r.text for r in kept.collect()) == [good, f"{good} {passage}"]
+        clean = corpus_pipeline.drop_benchmark_texts(spark, kept, str(tmp_path))
+        assert [r.text for r in clean.collect()] == [good]
