@@ -160,8 +160,11 @@ def cut(text: Column) -> Column:
 
 
 def joined(lines: Column) -> Column:
-    """The lines as one sentence; in the clause against endorsement, whoever is named becomes the copyright holder."""
-    return F.regexp_replace(F.array_join(lines, " "), "^neither the names? of .{1,300} may be used to endorse ",
+    """The lines as one sentence; in the clause against endorsement, whoever is named becomes the copyright holder.
+
+    The clause may start at "nor", after a name such as "Some Company Inc.".
+    """
+    return F.regexp_replace(F.array_join(lines, " "), "^n(either|or) the names? of .{1,300} may be used to endorse ",
                             "neither the name of the copyright holder nor the names of its contributors may be used to endorse ")
 
 

@@ -156,7 +156,9 @@ def test_common_licences_in_full_and_in_short(spark):
     cases = [(notice, "LGPL-2.1-or-later"), (SENTENCES["lgpl2.1-text"] + "\n\nHow to apply\n\n" + notice, "LGPL-2.1-only"),
              (SENTENCES["apache-text"], "Apache-2.0"), (SENTENCES["bsd-grant"] + "\n\n3. " + endorse, "BSD-3-Clause"),
              ("// SPDX-License-Identifier: MPL-2.0\n\nint x;", "MPL-2.0"), (SENTENCES["agpl3-text"], "AGPL-3.0-only"),
-             (SENTENCES["isc-grant"], "ISC"), (SENTENCES["unlicense"], "Unlicense")]
+             (SENTENCES["isc-grant"], "ISC"),
+             (SENTENCES["bsd-grant"] + "\n\n* " + endorse.replace("University", "Company Inc."), "BSD-3-Clause"),
+             (SENTENCES["unlicense"], "Unlicense")]
     rows = {r.doc_id: list(r.licences) for r in find_licences(documents(spark, [text for text, _ in cases])).collect()}
     assert [rows[i] for i in range(len(cases))] == [[name] for _, name in cases]
 
