@@ -14,6 +14,7 @@ from sunledger.llm.context_tree import score_texts
 from sunledger.llm.licences import find_licences
 from sunledger.llm.overlap import find_overlap
 from sunledger.llm.personal import find_personal_data
+from sunledger.llm.phrases import mine_phrases
 from sunledger.llm.pieces import encode_documents, read_model
 from sunledger.llm.quality import judge_quality
 from sunledger.llm.similar import join_similar
@@ -86,3 +87,8 @@ def list_licences(spark: SparkSession, folder: str) -> DataFrame:
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules of their language and source."""
     return judge_quality(read_table(spark, folder, "documents")).drop("row_key")
+
+
+def list_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return mine_phrases(read_table(spark, folder, "documents"))
