@@ -213,8 +213,9 @@ def mine_phrases(docs: DataFrame, limit: int = 2000, least: int = 30, absorb: in
 
     pairs = _totals(ask(coded.drop("words").withColumn("floor", F.lit(0)), known, _pairs, _ASKED), least)
     known = known.unionByName(pairs.drop("parts"))
-    scores = cut_lineage(pairs.join(slices.select("slice", "lang"), "slice").select(
-        "lang", "key", (SCALE * F.col("total") / F.col("parts")).cast("bigint").alias("score")).distinct())
+    once = pairs.groupBy("key").agg(F.first("slice").alias("slice"), F.first("total").alias("a"), F.first("parts").alias("parts"))
+    scores = cut_lineage(once.join(slices.select("slice", "lang"), "slice").select(
+        "lang", (SCALE * F.col("a") / F.col("parts")).cast("bigint").alias("score")))
     sizes = slices.groupBy("lang").agg(F.sum("tokens").alias("n"))
     waiting, settled, depth = cut_lineage(sizes), None, 2 * limit
     while not waiting.isEmpty():
