@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.llm.archives import assemble, captured_pages, read_records, write_archives
+from sunledger.llm.articles import extract_articles
 from sunledger.llm.context_tree import score_texts
 from sunledger.llm.licences import find_licences
 from sunledger.llm.overlap import find_overlap
@@ -92,3 +93,8 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
 def list_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return mine_phrases(read_table(spark, folder, "documents"))
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_articles(read_table(spark, folder, "pages"))
