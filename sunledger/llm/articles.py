@@ -239,7 +239,8 @@ class Labeller:
 def fit_labeller(pages: DataFrame, sample: int = SAMPLE, composed: int = COMPOSED) -> Labeller:
     """Fit a labeller on `composed` pages with words of at most `sample` pages of the table."""
     html = pages["html"].cast("string")
-    rows = pages.where(html != "").select(html.alias("html"), F.xxhash64(html).alias("at")).orderBy("at").limit(sample)
+    every = F.lit(max(1, pages.where(html != "").count() // sample))
+    rows = pages.where((html != "") & (F.pmod(F.xxhash64(html), every) == 0)).select(html.alias("html")).limit(sample)
     blocks = Blocks()
     for row in rows.collect():
         blocks.read(row.html)

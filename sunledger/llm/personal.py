@@ -28,9 +28,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: Neighbouring tokens of which each holds a digit or an at sign, and the single spaces between them.
-_REGION = re.compile(r"[^\s0-9@]*+[0-9@]\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*+")
-_NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9](?:[ -]?[0-9]){8,}(?![A-Za-z0-9])")
+_MARK = re.compile(r"[0-9@]")
+#: The rest of a token with a digit or an at sign, and the next ones that hold one too, one space apart.
+_REGION = re.compile(r"\S*+(?:[ ][^\s0-9@]*+[0-9@]\S*+)*+")
+_NUMBER = re.compile(r"(?<![A-Za-z0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){8,}+(?![A-Za-z0-9])")
 _PLACE = ["shape", "region"]
 _TOKEN = re.compile(r"\S+")
 _EDGES = "\"'.,;:!?<>[]{}|*"
@@ -57,11 +58,17 @@ def _emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, done))
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def find_patterns(text: str) -> list[Span]:
     """Spans (kind, start, end) of the exact patterns, by start and then by the order of `KINDS`."""
     found = list(_emails(text)) if "@" in text else []
     if _DIGIT.search(text):
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))
                   ] if "." in text else []
         for m in _CARD.finditer(text):
             if m.end() - m.start() >= 14:
@@ -178,10 +185,15 @@ def _log_sum(values: list[float]) -> float:
 
 
 def regions(text: str) -> Iterator[tuple[int, str]]:
-    """Starts and texts of the places that can hold personal data."""
-    if "@" in text or _DIGIT.search(text):
-        for m in _REGION.finditer(text):
-            yield m.start(), m[0]
+    """Starts and texts of the places that can hold personal data: around every digit and at sign."""
+    done, mark = 0, _MARK.search(text)
+    while mark:
+        start = mark.start()
+        while start > done and not text[start - 1].isspace():
+            start -= 1
+        done = _REGION.match(text, mark.start()).end()
+        yield start, text[start:done]
+        mark = _MARK.search(text, done)
 
 
 def find_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[Span]]:
@@ -190,9 +202,9 @@ def find_spans(text: str | None, field: SpanField) -> tuple[list[Span], list[Spa
         return [], []
     base, more = find_patterns(text), []
     taken = iter(sorted((s, e) for _, s, e in base))
-    now = next(taken, None)
+    now, near = next(taken, None), []
     for at, region in regions(text):
-        near = []
+        near = [span for span in near if span[1] > at]  # a phone number may reach into the next region
         while now and now[0] < at + len(region):
             near.append(now)
             now = next(taken, None)
@@ -206,23 +218,28 @@ def _shape(text: str) -> str:
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: "9" * min(len(m[0]), 5), text))
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = {}
         for text in batch.column(0):
             for _, region in regions(text.as_py() or ""):
+                if len(region) > longest:
+                    continue
                 spans = find_patterns(region)
                 numbers = [m.span() for m in _NUMBER.finditer(region)]
                 unsure = any(all(e <= s2 or e2 <= s for _, s2, e2 in spans) for s, e in numbers)
-                if len(region) <= 200 and not unsure:  # long numbers that fail a check say nothing either way
+                if not unsure:  # long numbers that fail a check say nothing either way
                     found.setdefault(_shape(region), region)
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()),
                                                                                        pa.string())], _PLACE)
 
 
-def fit_field(docs: DataFrame, examples: int = 1000) -> SpanField:
-    """Fit the random field on one place of each shape, at most `examples` of the most common shapes of all texts."""
-    places = docs.select(docs["text"].cast("string")).mapInArrow(_examples, "shape string, region string")
+def fit_field(docs: DataFrame, examples: int = 1000, longest: int = 200) -> SpanField:
+    """Fit the random field on one place of each shape, at most `examples` of the most common shapes of all texts.
+
+    Only fitting leaves out places of more than `longest` characters; they are searched like others.
+    """
+    places = docs.select(docs["text"].cast("string")).mapInArrow(lambda batches: _examples(batches, longest), "shape string, region string")
     shapes = places.groupBy("shape").agg(F.count(F.lit(1)).alias("n"), F.min("region").alias("region"))
     rows = shapes.orderBy(F.desc("n"), "shape").limit(examples).collect()
     return SpanField().fit([(r.region, find_patterns(r.region)) for r in rows])

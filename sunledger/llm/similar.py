@@ -25,6 +25,8 @@ from sunledger.llm.components import components
 from sunledger.llm.words import LOWER, find_words, inside, mix, runs, sums, text_slices
 from sunledger.session import cut_lineage
 
+MARK_BITS = 1024
+PAIRED = 256
 _LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -56,20 +58,28 @@ def _short(tokens: np.ndarray, ranges: int) -> np.ndarray:
     return ((tokens >> np.uint64(32)) % np.uint64(ranges) << np.uint64(32)) | (tokens & _LOW)
 
 
-def _combinations(prefix: np.ndarray, counts: np.ndarray, size: int, frequent: int) -> np.ndarray:
-    """Index entries of a set: its rare prefix tokens, and pairs that begin with a frequent one."""
-    single = prefix[:size][(counts[:size] > 1) & (counts[:size] <= frequent)]
-    often = np.flatnonzero(counts[:size] > frequent)
+def _combinations(prefix: np.ndarray, counts: np.ndarray, n: int, size: int, percent: int,
+                  frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index entries of a set of `n` tokens, single ones and pairs that begin with a frequent one, and their places.
+
+    Pairs are for sets of up to `PAIRED` tokens, as their number grows with the square of the
+    prefix. Larger sets, and those just small enough to be similar to a larger one, index frequent
+    tokens alone; so do sets so small that one common token can be all that a similar one shares.
+    """
+    alone = n * 100 > PAIRED * percent or n * percent <= 100
+    single = np.flatnonzero((counts[:size] > 1) & (alone | (counts[:size] <= frequent)))
+    often = np.flatnonzero(counts[:size] > frequent) if n <= PAIRED else single[:0]
     pairs = [mix(prefix[i + 1:] ^ mix(prefix[i:i + 1])) for i in often]
-    return np.concatenate([single, *pairs])
+    return (np.concatenate([prefix[single], *pairs]),
+            np.concatenate([single, np.repeat(often, [len(p) for p in pairs])]).astype(np.int32))
 
 
 def _marks(tokens: np.ndarray) -> np.ndarray:
-    """256 bits, each telling whether an odd number of the set's tokens fall on it.
+    """Bits that each tell whether an odd number of the set's tokens fall on them.
 
     Two sets differ in at least as many tokens as their marks differ in bits.
     """
-    odd = np.bincount((tokens & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    odd = np.bincount((tokens & np.uint64(MARK_BITS - 1)).astype(np.int64), minlength=MARK_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -112,27 +122,29 @@ def _index(docs: DataFrame, words: int, percent: int, frequent: int) -> DataFram
             bounds = np.searchsorted(texts, np.arange(rows.num_rows + 1))
             sizes = np.diff(bounds)
             keys = np.stack([sums_of(tokens, bounds), sums_of(mix(tokens ^ np.uint64(1)), bounds)], 1)
-            entries, sets, marks = [], [], []
+            entries, places, sets, marks = [], [], [], []
             for i, n in enumerate(sizes.tolist()):
                 size = n - -(-percent * n // 100) + 1 if n else 0
                 own, common = tokens[bounds[i]:bounds[i + 1]], often[bounds[i]:bounds[i + 1]]
                 first = np.argsort(common, kind="stable")[:size + 1]
-                found = _combinations(own[first], common[first], size, frequent)
+                found, at = _combinations(own[first], common[first], n, size, percent, frequent)
                 entries.append(found.view(np.int64) if len(found) else None)
+                places.append(at if len(found) else None)
                 sets.append(own.view(np.int64) if len(found) else None)
                 marks.append(_marks(own) if len(found) else None)
             out.append(pa.record_batch({
                 "doc_id": rows.column("doc_id"), "n_shingles": pa.array(sizes.astype(np.int64)),
                 "set_key": pa.array([k.tobytes() for k in keys], pa.binary()),
-                "entries": pa.array(entries, pa.list_(pa.int64())), "shingles": pa.array(sets, pa.list_(pa.int64())),
+                "entries": pa.array(entries, pa.list_(pa.int64())), "places": pa.array(places, pa.list_(pa.int32())),
+                "shingles": pa.array(sets, pa.list_(pa.int64())),
                 "marks": pa.array(marks, pa.list_(pa.int64()))}))
         return pa.Table.from_batches(out)
 
     requests = blocked.groupBy("block").applyInArrow(ask, "range int, `from` int, keys binary")
     answers = requests.groupBy("range").applyInArrow(answer, "block int, range int, keys binary, counts binary")
     return cut_lineage(blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        order, "doc_id bigint, n_shingles bigint, set_key binary, entries array<bigint>, shingles array<bigint>, "
-        "marks array<bigint>"))
+        order, "doc_id bigint, n_shingles bigint, set_key binary, entries array<bigint>, places array<int>, "
+        "shingles array<bigint>, marks array<bigint>"))
 
 
 def sums_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -142,7 +154,8 @@ def sums_of(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): each class of equal sets that links to others, with the smallest class that it reaches."""
-    waiting = sets.select(F.explode("entries").alias("entry"), "node", "n", "marks")
+    waiting = sets.select(F.explode(F.arrays_zip("entries", "places")).alias("e"), "node", "n", "marks").select(
+        F.col("e.entries").alias("entry"), F.col("e.places").alias("at"), "node", "n", "marks")
     crowded = waiting.groupBy("entry").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     waiting = cut_lineage(waiting.join(crowded.select("entry"), "entry").withColumn("root", F.col("node")))
     known = cut_lineage(sets.join(waiting.select("node").distinct(), "node", "left_semi").select("node", "n", "shingles"))
@@ -154,9 +167,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
             "2 * main.own > all").select("entry", F.col("main.root").alias("main"))
         able = waiting.join(main, "entry", "left").where("main is null or root = main")
         hubs = able.groupBy("entry", F.pmod(F.xxhash64("node"), F.lit(hubs_each)).alias("part")).agg(
-            F.min(F.struct("node", "n", "root", "marks")).alias("hub"))
-        # Sets that are similar enough differ in at most this share of their tokens, and so do their marks.
-        unlike = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("hub.marks")[i])) for i in range(4))
+            F.min(F.struct("node", "at", "n", "root", "marks")).alias("hub"))
+        # Sets that are similar enough differ in at most this share of their tokens. So do their marks, and the tokens
+        # before the first common one, which are all different; pairs are formed at entries where that can hold.
+        unlike = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("hub.marks")[i])) for i in range(MARK_BITS // 64))
+        unlike = F.greatest(F.col("at") + F.col("hub.at"), unlike)
         pairs = waiting.join(hubs, "entry").where(
             (F.col("root") != F.col("hub.root")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
             & ((100 + percent) * unlike <= (100 - percent) * (F.col("n") + F.col("hub.n"))))
@@ -171,7 +186,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         met = hubs.select("entry", F.col("hub.node").alias("node"))
         roots = linked.select(F.col("a").alias("node"), F.col("b").alias("now"))
         rest = waiting.join(met, ["entry", "node"], "left_anti").join(roots, "node", "left").select(
-            "entry", "node", "n", "marks", F.coalesce("now", "node").alias("root"))
+            "entry", "at", "node", "n", "marks", F.coalesce("now", "node").alias("root"))
         split = rest.groupBy("entry").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
         waiting = cut_lineage(rest.join(split.select("entry"), "entry"))
         hubs_each *= 8
@@ -190,7 +205,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, frequent: i
     """
     index = _index(docs, words, percent, frequent)
     sets = index.where("entries is not null").groupBy(F.col("set_key").alias("node")).agg(
-        F.first("n_shingles").alias("n"), F.first("entries").alias("entries"), F.first("shingles").alias("shingles"),
+        F.first("n_shingles").alias("n"), F.first("entries").alias("entries"), F.first("places").alias("places"), F.first("shingles").alias("shingles"),
         F.first("marks").alias("marks"))
     linked = _links(cut_lineage(sets), percent)
     rows = index.select("doc_id", "n_shingles", "set_key").join(linked, F.col("set_key") == F.col("a"), "left").select(

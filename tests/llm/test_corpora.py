@@ -38,10 +38,13 @@ def similar_texts():
             for place in random.sample(range(90), random.randint(0, 3)):
                 copy[place] = random.choice(WORDS)
             texts += [" ".join(copy)] * random.randint(1, 2)
+    for length in range(240, 340, 12):  # around the size from which frequent tokens are indexed alone
+        text = [f"{a}{b}" for a, b in zip(random.choices(WORDS, k=length), random.choices(WORDS, k=length))]
+        texts += [" ".join(text), " ".join(text[:-9]), " ".join(text[:-length // 12])]
     return texts + [" ".join(passage + random.choices(WORDS, k=12)) for _ in range(12)]
 
 
-@pytest.mark.parametrize(("words", "percent", "frequent"), [(3, 90, 5000), (3, 85, 3)])
+@pytest.mark.parametrize(("words", "percent", "frequent"), [(3, 90, 5000), (3, 85, 3), (1, 50, 2), (2, 34, 2), (5, 80, 1)])
 def test_join_finds_every_link(spark, words, percent, frequent):
     texts = similar_texts() + ["x" * (9 << 20) + " ba"] * 2  # so long that a task cuts its texts into several slices
     sets = []
@@ -61,6 +64,14 @@ def test_join_finds_every_link(spark, words, percent, frequent):
         i: (len(s), smallest[i]) for i, s in enumerate(sets)}
 
 
+def test_long_text_with_many_copies(spark):
+    """Copies of 4,000 words with one changed word each, of which every shingle is frequent."""
+    words = [f"{a}{i}" for i, a in enumerate(random.choices(WORDS, k=4000))]
+    texts = [" ".join([*words[:i * 90], "changed", *words[i * 90 + 1:]]) for i in range(40)]
+    rows = join_similar(rows_of(spark, texts), frequent=5).collect()
+    assert {r.component_id for r in rows} == {0} and len(rows) == 40
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.a: r.b for r in components(edges).collect()} == {**{i: 0 for i in range(1, 61)}, 101: 100}

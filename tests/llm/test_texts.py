@@ -9,9 +9,10 @@ from collections import Counter
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
+import pytest
 from sunledger.llm.jobs import vocabulary
 from sunledger.llm.licences import RULES, SENTENCES, find_licences, known_parts
-from sunledger.llm.personal import find_patterns, find_personal_data, redact_documents
+from sunledger.llm.personal import SpanField, find_patterns, find_personal_data, find_spans, redact_documents
 from sunledger.llm.pieces import PieceCoder, encode_documents
 from sunledger.llm.quality import judge_quality
 from sunledger.llm.unigram import TrieCounter, count_tokens, vocabulary_scores
@@ -73,6 +74,16 @@ def test_patterns_equal_plain_expressions():
         assert find_patterns(text) == plain_patterns(text), text
 
 
+@pytest.mark.parametrize("text", [
+    "1.2.3." + "9" * 5000, "x" * 1_000_000 + " 7", "字" * 1_000_000 + "1", "a@" * 200_000, "+1" + " (" * 300_000, "12 " * 3000 + "a"])
+def test_no_text_stops_the_search(text):
+    assert find_spans(text, SpanField())[0] == []
+
+
+def test_long_numbers_with_leading_zeros_are_read_as_numbers():
+    assert find_patterns("1.2.3." + "0" * 5000 + "255") == [("ip", 0, 5009)]
+
+
 def test_field_adds_mistyped_cards_and_leaves_other_numbers(spark):
     # Made-up personal data; the second card number fails its check digit.
     texts = [f"call +1 (555) 010-{i:04d} or 4111 1111 1111 1111 from 10.0.{i}.1 or a{i}@mail.example" for i in range(30)]
