@@ -7,6 +7,8 @@ columns of `documents`. `folder` holds the table `benchmark`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,34 +21,36 @@ from sunledger.llm.similar import join_similar
 from sunledger.session import cut_lineage
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str, key: Column | None = None) -> DataFrame:
-    """Rows of `docs` with (`left_semi`) or without (`left_anti`) their doc_id in `ids`; nulls match.
-
-    With `key`, a hash of the row, it must equal the second column of `ids` too.
-    """
-    ids = ids.toDF("listed", *["listed_key"][:len(ids.columns) - 1]).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("listed"))
-    return docs.join(ids, same if key is None else same & key.eqNullSafe(F.col("listed_key")), how)
+def _listed(docs: DataFrame, rows: DataFrame, how: str, *keys: Column) -> DataFrame:
+    """Rows of `docs` whose `keys` are (`left_semi`) or aren't (`left_anti`) the columns of `rows`; nulls match."""
+    longest = max(map(len, docs.columns))
+    names = ["_" * (longest + i) for i in range(1, len(keys) + 1)]  # names that `docs` can't have
+    same = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, names, strict=True)]
+    return docs.join(rows.toDF(*names).distinct(), reduce(Column.__and__, same), how)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, each row by itself."""
-    return _with_ids(docs, judge_quality(docs).where("kept").select("doc_id", "row_key"), "left_semi", row_key(docs))
+    kept = judge_quality(docs).where("kept").select("doc_id", "row_key")
+    return _listed(docs, kept, "left_semi", docs["doc_id"], row_key(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies, and one of rows that repeat both id and text.
 
-    Documents without an id can't be told apart; of those, only equal texts are dropped.
+    Rows are told apart by a hash of id and text, so missing and shared ids do no harm. The
+    row with the smallest hash stays.
     """
-    kept = join_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _with_ids(docs, kept.select("doc_id"), "left_semi").dropDuplicates(["doc_id", "text"])
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    groups = join_similar(docs.select(key.alias("doc_id"), docs["text"]))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    return _listed(docs, kept, "left_semi", key).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item, each row by itself."""
     found = find_overlap(docs, read_table(spark, folder, "benchmark")).where("contaminated")
-    return _with_ids(docs, found.select("doc_id", "text_key"), "left_anti", F.xxhash64(docs["text"]))
+    return _listed(docs, found.select("doc_id", "text_key"), "left_anti", docs["doc_id"], F.xxhash64(docs["text"]))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

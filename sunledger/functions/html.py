@@ -23,7 +23,8 @@ ROW = r"(?is)<tr\b[^>]*>.*?(?=</tr\s*>|<tr\b|</table\s*>|\z)"
 CELL = r"(?is)<td\b[^>]*>.*?(?=</td\s*>|<td\b|</tr\s*>|\z)"
 # First text node of every <td> of a row: after the opening tag, skip tags other
 # than cell and row tags, then capture text up to the next tag ('' when none).
-CELL_FIRST_TEXT = r"(?is)<td\b[^>]*>(?:<(?!/?t[dr]\b)[^>]*>)*([^<]*)"
+# Possessive repetition keeps the stack flat however many tags there are.
+CELL_FIRST_TEXT = r"(?is)<td\b[^>]*>(?:<(?!/?t[dr]\b)[^>]*+>)*+([^<]*)"
 # Whole <a> elements.
 ANCHOR = r"(?is)<a\b[^>]*>.*?</a\s*>"
 # Whole <script> elements.
@@ -35,7 +36,7 @@ CLASS_ATTR = r"""(?is)^<[a-z0-9]+\b[^>]*?\sclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 # A tag's href attribute.
 HREF_ATTR = r"""(?is)^<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
 # First text node: skip leading tags, then the first run of characters that is not a tag.
-FIRST_TEXT = r"^(?s)(?:<[^>]*>)*([^<]+)"
+FIRST_TEXT = r"^(?s)(?:<[^>]*+>)*+([^<]+)"
 # Leading and trailing Unicode white space (tabs and no-break spaces included).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Character references: decimal, hexadecimal or named.

@@ -124,3 +124,9 @@ def test_url_helpers(spark):
     assert one(spark, "https://pv.example/list.jsp?sid=7", lambda c: int_param(c, "id")) is None
     assert one(spark, url, lambda c: has_param(c, "p")) is True
     assert one(spark, "https://pv.example/x.jsp?pp=1", lambda c: has_param(c, "p")) is False
+
+
+def test_any_number_of_tags_in_a_cell(spark):
+    row = "<tr><td>" + "<i>" * 100_000 + "deep</td><td>next</td></tr>"
+    assert one(spark, row, lambda c: H.cell_text(H.cells_of(c), 1)) == "deep"
+    assert one(spark, row, H.cell_texts) == ["deep", "next"]
