@@ -23,7 +23,10 @@ from sunledger.operators import normalize as N
 from sunledger.operators import relations as R
 from sunledger.operators import requests as Q
 from sunledger.operators.pages import latest_pages as _latest_pages
+from sunledger.operators.spelling import suggest_names as _suggest_names
+from sunledger.plans import comparisons as CO
 from sunledger.plans import forecast as FC
+from sunledger.plans import history as H
 from sunledger.plans import monitoring as MO
 from sunledger.plans import pipeline as P
 from sunledger.plans import reports as RP
@@ -449,3 +452,37 @@ def underperforming_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days after a load on which a system yielded far less than those around it."""
     daily = cut_lineage(_loaded(spark, folder, _load(spark, folder), "daily", "efficiency_kwh_per_kw"))
     return MO.underperforming_days(daily, _t(spark, folder, "pv_system"))
+
+
+# -- systems over time and beside each other --------------------------------
+
+def daily_with_specs_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    return H.daily_with_specs(_t(spark, folder, "pv_daily"), _t(spark, folder, "pv_pages"))
+
+
+def find_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return H.find_outages(_t(spark, folder, "pv_daily"), _t(spark, folder, "pv_system"))
+
+
+def yield_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return H.yield_levels(_t(spark, folder, "pv_daily"))
+
+
+def complete_daily_series(spark: SparkSession, folder: str) -> DataFrame:
+    return H.complete_series(_t(spark, folder, "pv_daily"))
+
+
+def generation_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.generation_cube(_t(spark, folder, "pv_daily"), _t(spark, folder, "pv_system"))
+
+
+def best_systems_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return CO.best_systems(_t(spark, folder, "pv_daily"), _t(spark, folder, "pv_system"))
+
+
+def suggest_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely meaning of every requested name that no record has exactly."""
+    requests = _t(spark, folder, "pv_name_requests")
+    missing = resolve_names(spark, folder).where("status = 'missing'").select("request_id")
+    return _suggest_names(requests.join(missing, "request_id", "left_semi"),
+                          {"country": _t(spark, folder, "pv_country"), "system": _t(spark, folder, "pv_system")})
