@@ -200,6 +200,11 @@ def ingest_all(spark: SparkSession, folder: str) -> DataFrame:
     return P.ingest_all(_store(spark, folder), _load(spark, folder, materialize=True))
 
 
+def preview_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What `ingest_all` would change in the stored tables."""
+    return P.preview_load(_store(spark, folder), _load(spark, folder, materialize=True))
+
+
 # -- queries over stored tables ---------------------------------------------
 
 def filter_equal(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,9 @@ class PageLoad:
 
     @cached_property
     def period_rows(self) -> DataFrame:
-        return X.extract_period_rows(self.latest, self.chain_pages("period"))
+        """Rows of weekly, monthly and yearly pages; a full load, which needs all three, parses them once."""
+        rows = X.extract_period_rows(self.latest, self.chain_pages("period"))
+        return cut_lineage(rows) if self.materialize else rows
 
     def batch(self, table: str) -> DataFrame:
         """Typed generation records of complete chains for a fact table."""
@@ -166,26 +168,46 @@ def ingest_facts(store: TableStore, load: PageLoad, table: str) -> DataFrame:
     return store.read_with_actions(table)
 
 
-def ingest_all(store: TableStore, load: PageLoad) -> DataFrame:
-    """Load all six tables in dependency order and publish them together.
-
-    Returns one row per (table, action) with its row count; 'rejected' counts
-    quarantined batch rows.
-    """
-    spark = load.pages.sparkSession
+def merge_all(store: TableStore, load: PageLoad) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """All six tables as a load leaves them, and the rejected rows of each; nothing is published."""
     countries = cut_lineage(merge_countries(store.scan_table("country"), load))
     names = countries.select("sid", "name")
     systems, sys_rejected = merge_systems(
         store.scan_table("system"), load, names, ["listing", "specs", "location"]
     )
     systems = cut_lineage(systems)
-    sys_rejected = cut_lineage(sys_rejected)
     results = {"country": countries, "system": systems}
-    quarantine = {"system": sys_rejected}
+    quarantine = {"system": cut_lineage(sys_rejected)}
     for table in ("daily", "weekly", "monthly", "yearly"):
-        merged, rejected = merge_facts(table, store.scan_table(table), systems, load)
-        results[table] = merged
-        quarantine[table] = rejected
+        results[table], quarantine[table] = merge_facts(table, store.scan_table(table), systems, load)
+    return results, quarantine
+
+
+def preview_load(store: TableStore, load: PageLoad) -> DataFrame:
+    """Every stored value that `ingest_all` would change, as text before and after; the store stays as it is."""
+    changes = None
+    for table, after in merge_all(store, load)[0].items():
+        before = store.scan_table(table)
+        columns = [c for c in before.columns if c != "pk"]
+        pairs = before.alias("old").join(after.select("pk", *columns).alias("new"), "pk")
+        cells = F.array(*[F.struct(
+            F.lit(c).alias("column_name"), F.col(f"old.{c}").cast("string").alias("old_value"),
+            F.col(f"new.{c}").cast("string").alias("new_value"),
+            F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")).alias("same")) for c in columns])
+        part = pairs.select(F.lit(table).alias("table"), "pk", F.col("old.sid").alias("sid"), F.explode(cells).alias("c")).where(
+            "not c.same").select("table", "pk", "sid", "c.column_name", "c.old_value", "c.new_value")
+        changes = part if changes is None else changes.unionByName(part)
+    return changes
+
+
+def ingest_all(store: TableStore, load: PageLoad) -> DataFrame:
+    """Load all six tables in dependency order and publish them together.
+
+    Returns one row per (table, action) with its row count; 'rejected' counts
+    quarantined batch rows.
+    """
+    spark = load.pages.sparkSession
+    results, quarantine = merge_all(store, load)
     store.publish(results, quarantine=quarantine, keep=["action"])
 
     summary = None
