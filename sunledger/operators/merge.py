@@ -62,12 +62,13 @@ def latest_per_key(batch: DataFrame, keys: list[str], values: list[str],
 
 
 def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str], values: list[str],
-                  seq: list[str] | None = None) -> DataFrame:
+                  seq: list[str] | None = None, above: int | None = None) -> DataFrame:
     """Insert or replace `values` on `keys`; the latest batch row per key wins.
 
     Stored rows of a batch key keep their pk and take the winner's values, NULLs
     included ('updated'); other stored rows are 'kept'; batch keys not stored are
-    'created' with new pks in key order. Nothing is deleted.
+    'created' with new pks in key order. Nothing is deleted. New pks lie above the
+    greatest of `target`, or above `above` where `target` is only a part of the table.
     """
     winners = cut_lineage(latest_per_key(batch, keys, values, seq).withColumn("_hit", F.lit(True)))
     cols = target.columns
@@ -81,7 +82,8 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: list[str], values:
         F.when(F.col("_hit"), F.lit("updated")).otherwise(F.lit("kept")).alias("action"),
     )
     fresh = winners.join(target.select(*keys).distinct(), keys, "left_anti").drop("_hit")
-    created = assign_new_pks(fresh, keys, max_pk(target)).withColumn("action", F.lit("created"))
+    created = assign_new_pks(fresh, keys, max_pk(target) if above is None else above).withColumn(
+        "action", F.lit("created"))
     return existing.unionByName(created.select(*cols, "action"))
 
 

@@ -224,5 +224,5 @@ def ingest_all(store: TableStore, load: PageLoad) -> DataFrame:
 
 
 def _quarantine_path(store: TableStore, table: str) -> str:
-    version = store.manifest()["country"].rsplit("/", 1)[-1]
+    version = store.manifest()["country"][0].rsplit("/", 1)[-1]
     return f"{store.root}/quarantine/{table}/{version}"
