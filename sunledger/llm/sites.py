@@ -2,8 +2,10 @@
 
 Concatenated host names are split into words by a unigram Viterbi search over
 word counts taken from page titles. A multinomial naive Bayes model over the
-words of host and path then judges the URLs that no rule covers. All of this runs
-over distinct names, so a host with very many pages costs as much as any other.
+words of host and path then judges the URLs that no rule covers. It learns from those
+that a rule does cover, so a list of known sites also tells of sites with like names.
+All of this runs over distinct names, so a host with very many pages costs as much as
+any other.
 """
 
 from __future__ import annotations
@@ -15,15 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of unwanted sites: gambling, pharmacy, adult, spam and advertising. They label the hosts to learn from.
-UNWANTED = ("casino", "casinos", "bet", "bets", "betting", "poker", "slots", "jackpot", "pill", "pills", "pharmacy",
-            "viagra", "adult", "porn", "sex", "xxx", "escort", "spam", "ads", "adserver", "payday", "warez")
-
 #: (host, path prefix, verdict): a rule covers its host and all subdomains; the longest that fits decides.
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
-_LONGEST_WORD = 20
+_KEY = 20  # letters by which words are looked up
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -45,13 +43,16 @@ def matched_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 def best_split(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The most probable words of a name; letters outside known words cost as a rare word of their length."""
+    lengths = sorted({len(word) for word in counts})
     best: list[tuple[float, int]] = [(0.0, 0)]
+    unknown = (-math.inf, 0)  # where an unknown word that ends here best begins
     for end in range(1, len(name) + 1):
-        choices = []
-        for start in range(max(0, end - _LONGEST_WORD), end):
-            n = counts.get(name[start:end])
-            score = math.log(n / total) if n else -math.log(total) - 4.0 * (end - start)
-            choices.append((best[start][0] + score, start))
+        unknown = max(unknown, (best[end - 1][0] + 4.0 * (end - 1), end - 1))
+        choices = [(unknown[0] - 4.0 * end - math.log(total), unknown[1])]
+        for length in lengths:
+            n = counts.get(name[end - length:end]) if length <= end else None
+            if n:
+                choices.append((best[end - length][0] + math.log(n / total), end - length))
         best.append(max(choices))
     words, end = [], len(name)
     while end:
@@ -64,14 +65,15 @@ def best_split(name: str, counts: dict[str, int], total: int) -> list[str]:
 def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
     """Split each distinct `name` into words by the counts in `words` (word, n); returns name and parts.
 
-    Only words that occur within a name reach it, by a join on the name's
-    substrings; a name with no known word stays whole.
+    Only words that occur within a name reach it, by a join of the name's substrings
+    with the first letters of words; a name with no known word stays whole.
     """
     total = words.agg(F.sum("n")).first()[0] or 1
     spots = F.flatten(F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(_LONGEST_WORD), F.length("name") - i + 1)),
+        F.sequence(F.lit(1), F.least(F.lit(_KEY), F.length("name") - i + 1)),
         lambda n: F.substring("name", i, n))))
-    within = names.select("name", F.explode(F.array_distinct(spots)).alias("word")).join(words, "word")
+    within = names.select("name", F.explode(F.array_distinct(spots)).alias("key")).join(
+        words.withColumn("key", F.left("word", F.lit(_KEY))), "key").where(F.contains("name", "word"))
     known = within.groupBy("name").agg(F.collect_list("word").alias("words"), F.collect_list("n").alias("counts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,12 +88,10 @@ def split_names(names: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def title_words(pages: DataFrame) -> DataFrame:
-    """Counts of the words in the titles of all pages, and of the words of unwanted sites."""
+    """Counts of the words of two letters or more in the titles of all pages."""
     title = F.regexp_extract(F.coalesce(pages["html"], F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1)
-    words = pages.select(F.explode(F.regexp_extract_all(F.lower(title), F.lit(r"\p{L}{2,20}"), 0)).alias("word"))
-    seeds = pages.sparkSession.createDataFrame([(w,) for w in UNWANTED], "word string")
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).unionAll(
-        seeds.select("word", F.lit(100).cast("bigint"))).groupBy("word").agg(F.sum("n").alias("n"))
+    words = pages.select(F.explode(F.regexp_extract_all(F.lower(title), F.lit(r"\p{L}{2,}"), 0)).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
@@ -99,37 +99,33 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
 
     Returns page_id, host, path, rule (host and path prefix of the longest rule that
     covers the URL, else null) and verdict, `allow` or `block`: the rule's, else
-    that of naive Bayes. One row per input row. A null URL, or one without `://`, has
-    an empty host and path, no words, and the more common verdict.
+    that of naive Bayes, which learns from the URLs under a rule. Those that differ only
+    in digits or in the case of their path count once there. One row per input row. A
+    null URL, or one without `://`, has an empty host and path, no words, and the more
+    common verdict. Equal odds, as without any rule that fits, give `allow`.
     """
     rules = RULES if rules is None else rules
     host, path = url_parts(pages["url"].cast("string"))
+    rule = matched_rule(F.col("host"), F.col("path"), rules)
     urls = pages.select(pages["page_id"].cast("bigint").alias("page_id"), host.alias("host"), path.alias("path"))
     # Numbers say nothing about a site, so URLs fall together into few kinds.
     urls = urls.withColumn("kind", F.concat("host", F.lit("\n"), F.regexp_replace(
-        F.translate("path", _UPPER, _LOWER), r"[^\p{L}]+", "/")))
-    kinds = urls.groupBy("kind").agg(F.count(F.lit(1)).alias("pages"))
-    named = kinds.select("kind", "pages", F.explode(F.regexp_extract_all("kind", F.lit(r"\p{L}+"), 0)).alias("name"))
+        F.translate("path", _UPPER, _LOWER), r"[^\p{L}]+", "/"))).withColumn("ruled", rule)
+    kinds = urls.groupBy("kind").agg(*[
+        F.max(F.coalesce(F.col("ruled.verdict") == verdict, F.lit(False)).cast("int")).alias(verdict)
+        for verdict in ("block", "allow")])
+    named = kinds.select("*", F.explode(F.regexp_extract_all("kind", F.lit(r"\p{L}+"), 0)).alias("name"))
     parts = split_names(named.select("name").distinct(), title_words(pages))
-    tokens = named.join(parts, "name").select("kind", "pages", F.explode("parts").alias("word"))
-
-    seeded = tokens.groupBy("kind").agg(F.max(F.col("word").isin(*UNWANTED)).alias("bad"))
-    labelled = kinds.join(seeded, "kind", "left").select("kind", "pages", F.coalesce("bad", F.lit(False)).alias("bad"))
-    sizes = labelled.agg(F.sum(F.when(F.col("bad"), F.col("pages")).otherwise(0)).alias("bad"),
-                         F.sum("pages").alias("every")).first()
-    bad, every = sizes["bad"] or 0, sizes["every"] or 0
-    counts = tokens.join(labelled.select("kind", "bad"), "kind").groupBy("word").agg(
-        F.sum(F.when(F.col("bad"), F.col("pages")).otherwise(0)).alias("n_bad"),
-        F.sum(F.when(F.col("bad"), 0).otherwise(F.col("pages"))).alias("n_good"))
-    sums = counts.agg(F.sum("n_bad"), F.sum("n_good"), F.count(F.lit(1))).first()
-    all_bad, all_good, known = (n or 0 for n in sums)
-    weight = F.log((F.col("n_bad") + 1) / (all_bad + known + 1)) - F.log(
-        (F.col("n_good") + 1) / (all_good + known + 1))
-    odds = tokens.join(counts.select("word", weight.alias("weight")), "word").groupBy("kind").agg(
+    tokens = named.join(parts, "name").select("kind", "block", "allow", F.explode("parts").alias("word"))
+
+    counts = tokens.groupBy("word").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")).where(
+        "block + allow > 0")
+    blocked, allowed, known = (n or 0 for n in counts.agg(F.sum("block"), F.sum("allow"), F.count(F.lit(1))).first())
+    weight = F.log((F.col("block") + 1) / (blocked + known + 1)) - F.log((F.col("allow") + 1) / (allowed + known + 1))
+    odds = tokens.select("kind", "word").join(counts.select("word", weight.alias("weight")), "word").groupBy("kind").agg(
         F.sum("weight").alias("odds"))
-    prior = math.log((bad + 1) / (every - bad + 1))
-    judged = urls.join(odds, "kind", "left")
-    rule = matched_rule(F.col("host"), F.col("path"), rules)
+    sizes = kinds.agg(F.sum("block"), F.sum("allow")).first()
+    prior = math.log(((sizes[0] or 0) + 1) / ((sizes[1] or 0) + 1))
     method = F.when(F.coalesce("odds", F.lit(0.0)) + prior > 0, "block").otherwise("allow")
-    return judged.select("page_id", "host", "path", rule["rule"].alias("rule"),
-                         F.coalesce(rule["verdict"], method).alias("verdict"))
+    return urls.join(odds, "kind", "left").select(
+        "page_id", "host", "path", F.col("ruled.rule").alias("rule"), F.coalesce("ruled.verdict", method).alias("verdict"))

@@ -15,7 +15,7 @@ from sunledger.llm.components import components
 from sunledger.llm.context_tree import score_texts
 from sunledger.llm.overlap import find_overlap
 from sunledger.llm.similar import join_similar
-from sunledger.llm.sites import filter_urls
+from sunledger.llm.sites import RULES, best_split, filter_urls
 from sunledger.session import scratch_path
 
 WORD = "[^\x20\x09-\x0D]+"
@@ -176,14 +176,53 @@ def test_urls_by_rule_and_by_words(spark):
     urls = ["https://www.casinoking.net/play", "http://kingsgarden.net/a?b://c", "HTTP://A.Example.ORG/es/1",
             "http://example.org/en/12", "http://notexample.org/en/12", "http://x.com/de/", "http://x.com/fr/1#?", None,
             "no url", "http://x.com", "https://garden.net/casino"]
-    titles = "king casino garden kings play the"
+    # Known sites to learn from; the names are made up.
+    urls += ["http://bigcasino.biz/play", "http://casinorose.biz/", "http://rosegarden.info/a", "http://gardenpark.info/b",
+             "http://parkkings.info/", "http://rosepark.info/c", "http://thegarden.info/d"]
+    rules = [*RULES, ("biz", "/", "block"), ("info", "/", "allow")]
+    titles = "king casino garden kings play the rose park big"
     pages = spark.createDataFrame([(i, u, f"<title>{titles}</title>") for i, u in enumerate(urls * 4)],
                                   "page_id long, url string, html string")
-    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages).collect()}
-    assert len(rows) == 44
+    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, rules).collect()}
+    assert len(rows) == 72
     assert rows[0] == ("www.casinoking.net", "/play", None, "block")
     assert rows[1] == ("kingsgarden.net", "/a", None, "allow")
     assert rows[2] == ("a.example.org", "/es/1", "example.org/es/", "block")
     assert rows[3][2:] == ("example.org/en/1", "block") and rows[4][2:] == ("org/", "allow")
     assert rows[5][2:] == ("com/de/", "block") and rows[6][2:] == ("com/fr/", "allow")
     assert rows[7] == rows[8] == ("", "", None, "allow") and rows[9][:3] == ("x.com", "", None)
+
+
+def test_unseen_sites_are_judged_by_the_words_of_known_ones(spark):
+    """Half of the made-up sites are under a rule; the others have names that no rule holds."""
+    random.seed(2)
+    bad, good = WORDS[::2], WORDS[1::2]
+    names = [("".join(random.choices(words, k=3)), verdict) for words, verdict in ((bad, "block"), (good, "allow"))
+             for _ in range(60)]
+    rules = [(f"{name}.net", "/", verdict) for name, verdict in names[::2]]
+    pages = spark.createDataFrame([(i, f"http://www.{name}.net/{i}", f"<title>{' '.join(WORDS)}</title>", "x")
+                                   for i, (name, _) in enumerate(names)],
+                                  "page_id long, url string, html string, word string")
+    rows = {r.page_id: r for r in filter_urls(pages, rules).collect()}
+    unseen = [i for i in range(1, 120, 2) if rows[i].rule is None]
+    assert len(unseen) > 50 and sum(rows[i].verdict == names[i][1] for i in unseen) >= 0.9 * len(unseen)
+    assert filter_urls(pages.limit(0), rules).count() == 0
+    assert {r.verdict for r in filter_urls(pages, []).collect()} == {"allow"}
+
+
+def test_name_splits_equal_a_search_of_all_splits():
+    random.seed(3)
+    counts = {"a": 3, "ab": 9, "ba": 5, "abba": 2, "b" * 25: 1}
+    total = sum(counts.values())
+
+    def cost(words):
+        return sum(math.log(counts[w] / total) if w in counts else -math.log(total) - 4.0 * len(w) for w in words)
+
+    def splits(name):
+        return [[]] if not name else [[name[:i], *rest] for i in range(1, len(name) + 1) for rest in splits(name[i:])]
+
+    for _ in range(60):
+        name = "".join(random.choices("abc", k=random.randint(1, 9)))
+        assert math.isclose(cost(best_split(name, counts, total)), max(map(cost, splits(name))))
+    assert best_split("ab" + "b" * 25, counts, total) == ["ab", "b" * 25]
+    assert best_split("c" * 5000, counts, total) == ["c" * 5000]
