@@ -423,16 +423,20 @@ def forecast_generation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out forecasts; the mean errors by system and overall are written beside them and logged."""
+    """Held-out forecasts. The overall mean error is logged; `forecast_errors` lists those of all systems."""
     scored = cut_lineage(FC.backtest(_t(spark, folder, "pv_daily")))
-    errors = cut_lineage(FC.forecast_errors(scored))
-    overall = errors.where("sid is null").first()
+    overall = FC.forecast_errors(scored).where("sid is null").first()
     if overall and overall.days:
         logging.getLogger(__name__).info("forecast error %.3f kWh, last reading's error %.3f kWh over %d days",
                                          overall.forecast_error, overall.naive_error, overall.days)
     return scored
 
 
+def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean held-out errors of the forecast by system and overall, beside those of repeating the last reading."""
+    return FC.forecast_errors(FC.backtest(_t(spark, folder, "pv_daily")))
+
+
 def country_generation_report(spark: SparkSession, folder: str) -> DataFrame:
     return RP.country_generation(*(_t(spark, folder, t) for t in ("pv_daily", "pv_system", "pv_country")))
 

@@ -87,9 +87,18 @@ class FetchHealth:
             availableNow=True).start()
 
 
-def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly counts of the page log of `folder`, read as a stream."""
+def _watched(spark: SparkSession, folder: str) -> FetchHealth:
     health = FetchHealth(spark, scratch_path(spark, "fetch-health"))
     query = health.run(read_pages_stream(spark, table_path(folder, "pv_pages")), scratch_path(spark, "stream-checkpoint"))
     query.awaitTermination()
-    return health.hours()
+    return health
+
+
+def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts of the page log of `folder`, read as a stream."""
+    return _watched(spark, folder).hours()
+
+
+def late_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every late fetch of the page log of `folder`, read as a stream, with the newest fetch time known when it came."""
+    return _watched(spark, folder).late_fetches()

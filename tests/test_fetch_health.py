@@ -8,7 +8,7 @@ import pytest
 
 from sunledger import schemas as S
 from sunledger.session import scratch_path
-from sunledger.streaming.fetch_health import FetchHealth
+from sunledger.streaming.fetch_health import FetchHealth, late_fetches
 from sunledger.streaming.pages_stream import read_pages_stream
 
 
@@ -36,3 +36,11 @@ def test_counts_don_t_depend_on_batches(spark, sizes):
     health.process(spark.createDataFrame(rows[done - sizes[-1]:], S.PAGES), len(sizes) - 1)
     assert {tuple(r) for r in health.hours().collect()} == expected
     assert sorted(r.fetch_id for r in health.late_fetches().collect()) == sorted(late)
+
+
+def test_late_fetches_of_a_page_log(spark):
+    at = [dt.datetime(2026, 3, 1, h) for h in (5, 9, 7, 8, 3)]
+    folder = scratch_path(spark, "pages")
+    spark.createDataFrame([(i, f"u{i}", t, 404, None) for i, t in enumerate(at)], S.PAGES).write.parquet(
+        f"{folder}/pv_pages.parquet")
+    assert {tuple(r) for r in late_fetches(spark, folder).collect()} == {(2, "u2", at[2], at[1]), (4, "u4", at[4], at[1])}

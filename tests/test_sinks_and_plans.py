@@ -82,6 +82,12 @@ def test_backtest_beats_the_last_reading(spark, small_dir):
     assert errors.days > 100 and errors.forecast_error < errors.naive_error
 
 
+def test_forecast_errors_by_hand(spark):
+    scored = spark.createDataFrame([(1, 10.0, 8.0, 13.0), (1, 4.0, 5.0, 4.0), (2, 1.0, 1.0, 7.0)],
+                                   "sid long, actual_kwh double, predicted_kwh double, naive_kwh double")
+    assert {tuple(r) for r in forecast_errors(scored).collect()} == {(1, 2, 1.5, 1.5), (2, 1, 0.0, 6.0), (None, 3, 1.0, 3.0)}
+
+
 def test_country_report_by_hand(spark):
     day = dt.date
     daily = spark.createDataFrame(
