@@ -10,6 +10,7 @@ any other.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 
@@ -33,12 +34,15 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def matched_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
-    """(rule, verdict) of the longest rule that covers host and path, or null."""
-    out = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for site, prefix, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
-        fits = ((host == site) | F.endswith(host, F.lit("." + site))) & F.startswith(path, F.lit(prefix))
-        out = F.when(fits, F.struct(F.lit(site + prefix).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(out)
-    return out
+    """(rule, verdict) of the longest rule that covers host and path, or null; of equally long ones the last."""
+    longest_first = sorted(rules, key=lambda r: len(r[0] + r[1]))[::-1]
+    # One constant, so that a long list makes no long expression.
+    known = F.from_json(F.lit(json.dumps([dict(zip(("site", "prefix", "verdict"), r)) for r in longest_first])),
+                        "array<struct<site:string,prefix:string,verdict:string>>")
+    first = F.get(F.filter(known, lambda r: ((host == r["site"]) | F.endswith(host, F.concat(F.lit("."), r["site"])))
+                           & F.startswith(path, r["prefix"])), 0)
+    return F.when(first.isNotNull(), F.struct(F.concat(first["site"], first["prefix"]).alias("rule"),
+                                              first["verdict"].alias("verdict")))
 
 
 def best_split(name: str, counts: dict[str, int], total: int) -> list[str]:
@@ -94,15 +98,16 @@ def title_words(pages: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, certainty: float = 0.9) -> DataFrame:
     """Judge the URL of every row of `pages` (page_id, url, html).
 
     Returns page_id, host, path, rule (host and path prefix of the longest rule that
     covers the URL, else null) and verdict, `allow` or `block`: the rule's, else
-    that of naive Bayes, which learns from the URLs under a rule. Those that differ only
-    in digits or in the case of their path count once there. One row per input row. A
-    null URL, or one without `://`, has an empty host and path, no words, and the more
-    common verdict. Equal odds, as without any rule that fits, give `allow`.
+    that of naive Bayes, which learns from the URLs under a rule and blocks only at a
+    probability above `certainty`, since rules tend to name few good sites. One row per
+    input row. A null URL, or one without `://`, has an empty host and path and no words,
+    so that only the shares of blocked and allowed URLs count. Without any rule that
+    fits, all are allowed.
     """
     rules = RULES if rules is None else rules
     host, path = url_parts(pages["url"].cast("string"))
@@ -112,7 +117,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     urls = urls.withColumn("kind", F.concat("host", F.lit("\n"), F.regexp_replace(
         F.translate("path", _UPPER, _LOWER), r"[^\p{L}]+", "/"))).withColumn("ruled", rule)
     kinds = urls.groupBy("kind").agg(*[
-        F.max(F.coalesce(F.col("ruled.verdict") == verdict, F.lit(False)).cast("int")).alias(verdict)
+        F.count_if(F.col("ruled.verdict") == verdict).alias(verdict)
         for verdict in ("block", "allow")])
     named = kinds.select("*", F.explode(F.regexp_extract_all("kind", F.lit(r"\p{L}+"), 0)).alias("name"))
     parts = split_names(named.select("name").distinct(), title_words(pages))
@@ -126,6 +131,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
         F.sum("weight").alias("odds"))
     sizes = kinds.agg(F.sum("block"), F.sum("allow")).first()
     prior = math.log(((sizes[0] or 0) + 1) / ((sizes[1] or 0) + 1))
-    method = F.when(F.coalesce("odds", F.lit(0.0)) + prior > 0, "block").otherwise("allow")
+    least = math.log(certainty / (1 - certainty))
+    method = F.when(F.coalesce("odds", F.lit(0.0)) + prior > least, "block").otherwise("allow")
     return urls.join(odds, "kind", "left").select(
         "page_id", "host", "path", F.col("ruled.rule").alias("rule"), F.coalesce("ruled.verdict", method).alias("verdict"))

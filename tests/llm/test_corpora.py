@@ -206,6 +206,8 @@ def test_unseen_sites_are_judged_by_the_words_of_known_ones(spark):
     rows = {r.page_id: r for r in filter_urls(pages, rules).collect()}
     unseen = [i for i in range(1, 120, 2) if rows[i].rule is None]
     assert len(unseen) > 50 and sum(rows[i].verdict == names[i][1] for i in unseen) >= 0.9 * len(unseen)
+    others = [(f"other{i}.org", "/", "block") for i in range(3000)]
+    assert {r.page_id: r for r in filter_urls(pages, others + rules).collect()} == rows
     assert filter_urls(pages.limit(0), rules).count() == 0
     assert {r.verdict for r in filter_urls(pages, []).collect()} == {"allow"}
 
