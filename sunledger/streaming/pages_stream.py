@@ -89,7 +89,7 @@ class DailyPageStream:
 
     def _append_state(self, fetched: DataFrame) -> None:
         next_url = CH.next_url_of(F.col("url"), F.col("html"))
-        cells = F.transform(F.slice(H.tb_rows(F.col("html")), 3, 1 << 30), H.cell_texts)
+        cells = H.output_cells(F.col("html"))
         rows = fetched.select("url", system_of(F.col("url")).alias("system"), "fetch_id", "fetched_at",
                               next_url.alias("next_url"), cells.alias("cells"))
         leaves = F.coalesce(system_of(F.col("next_url")) != F.col("system"), F.lit(False)) & F.col("next_url").isNotNull()
@@ -122,9 +122,7 @@ class DailyPageStream:
         latest = cut_lineage(fetches.join(touched, "system", "left_semi").groupBy("url").agg(best.alias("_b")).select(
             "url", F.lit("daily").alias("kind"), "_b.*"))
         chains = CH.assemble_from_nodes(latest.drop("cells"))
-        rows = latest.select("url", F.posexplode("cells").alias("row_pos", "_cells")).select(
-            "url", "row_pos", *[F.get("_cells", F.lit(i)).alias(name) for i, name in enumerate(X.DAILY_CELLS)])
-        batch = N.build_daily(X.attach_chain_context(rows, chains.pages, "daily", []))
+        batch = N.build_daily(X.extract_daily_rows(latest, chains.pages))
         return cut_lineage(validate_rows(batch, self.store.scan_table("system"), S.REQUIRED["daily"][1:]))
 
     def _new_rejects(self, checked: DataFrame) -> DataFrame:

@@ -119,3 +119,10 @@ def test_page_jobs_stay_in_the_jvm(spark, small_dir):
         text = plan_text(getattr(jobs, name)(spark, small_dir))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_pages_are_parsed_once_whatever_is_taken_from_them(spark, small_dir):
+    # Filters and columns taken from table cells must not bring the parsing of the HTML into the plan again.
+    for name in ("build_daily", "build_daily_legacy", "build_weekly", "validate_rows", "upsert_by_key", "normalize_energy",
+                 "normalize_efficiency", "period_key_collisions", "high_generation_days_by_country"):
+        assert "regexp_extract_all" not in plan_text(getattr(jobs, name)(spark, small_dir)), name
