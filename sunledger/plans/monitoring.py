@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.calendar import iso_week, iso_year
 from sunledger.operators.merge import dedupe_by_key
-from sunledger.operators.near import neighbours
+from sunledger.operators.near import neighbour_middles
 
 
 def compare_periods(daily: DataFrame, weekly: DataFrame, monthly: DataFrame, tolerance: str = "0.01") -> DataFrame:
@@ -45,14 +45,10 @@ def underperforming_days(daily: DataFrame, systems: DataFrame, radius_km: float
     system or of any neighbour are left out.
     """
     places = dedupe_by_key(systems.select("pk", "sid", "latitude", "longitude"), ["sid"])
-    own = daily.where("efficiency_kwh_per_kw is not null").select("sid", "date", "efficiency_kwh_per_kw")
-    near = own.select(F.col("sid").alias("neighbour"), "date", F.col("efficiency_kwh_per_kw").alias("near"))
-    day = Window.partitionBy("sid", "date", "efficiency_kwh_per_kw")
-    ranked = neighbours(places, radius_km).join(near, "neighbour").join(own, ["sid", "date"]).select(
-        "sid", "date", "efficiency_kwh_per_kw", "near", F.row_number().over(day.orderBy("near")).alias("rank"),
-        F.count(F.lit(1)).over(day).alias("neighbours"))
-    middle = ranked.where("2 * rank between neighbours and neighbours + 2")
-    return middle.groupBy("sid", "date", "efficiency_kwh_per_kw", "neighbours").agg(
-        F.avg("near").cast("decimal(19,7)").alias("neighbour_median")).select(
-        "sid", "date", "efficiency_kwh_per_kw", "neighbours", "neighbour_median",
-        (F.col("efficiency_kwh_per_kw") < F.lit(Decimal(share)) * F.col("neighbour_median")).alias("low"))
+    micro = (F.col("efficiency_kwh_per_kw") * 1000000).cast("bigint")
+    values = daily.where("efficiency_kwh_per_kw is not null").select("sid", "date", micro.alias("value"))
+    own = (F.col("value") * F.lit(Decimal("0.000001"))).cast("decimal(18,6)")
+    median = ((F.col("low_middle") + F.col("high_middle")) * F.lit(Decimal("0.0000005"))).cast("decimal(19,7)")
+    return neighbour_middles(values, places, radius_km).select(
+        "sid", "date", own.alias("efficiency_kwh_per_kw"), "neighbours", median.alias("neighbour_median")).withColumn(
+        "low", F.col("efficiency_kwh_per_kw") < F.lit(Decimal(share)) * F.col("neighbour_median"))

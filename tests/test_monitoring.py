@@ -61,6 +61,29 @@ def test_low_days_against_every_pair(spark, radius):
     assert {r.sid: (r.neighbours, r.neighbour_median, r.low) for r in found.collect()} == expected
 
 
+def test_systems_in_one_place_make_no_rows_for_pairs(spark):
+    count, days = 200, [dt.date(2026, 5, 1), dt.date(2026, 5, 2), dt.date(2026, 9, 1)]
+    systems = spark.createDataFrame([(i, i, 50.0, 8.0) for i in range(count)], "pk long, sid long, latitude double, longitude double")
+    daily = spark.createDataFrame([(i, d, Decimal(i)) for i in range(count) for d in days],
+                                  "sid long, date date, efficiency_kwh_per_kw decimal(18,6)")
+
+    def most_rows(plan):
+        own = plan.metrics().get("numOutputRows")
+        below = plan.children()
+        return max([own.get().value() if own.isDefined() else 0, *[most_rows(below.apply(i)) for i in range(below.size())]])
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = underperforming_days(daily, systems)
+        rows = {(r.sid, r.date): (r.neighbours, r.neighbour_median, r.low) for r in found.collect()}
+        most = most_rows(found._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert rows == {(i, d): (count - 1, 100 if i < 100 else 99, i < 50) for i in range(count) for d in days}
+    assert 0 < most <= 8 * count * len(days)
+
+
 def test_versions_stand_beside_each_other(spark):
     kind = "pk long, sid long, note string"
     stored = spark.createDataFrame([(1, 7, "a"), (2, 7, "a"), (5, 7, None)], kind)
