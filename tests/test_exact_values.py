@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.functions.html import decode_entities
+from sunledger.operators.extract import PERIOD_CELLS
 from sunledger.operators.merge import get_or_create, patch_columns
+from sunledger.operators.normalize import build_weekly
 from sunledger.operators.relations import attach_children
 from sunledger.operators.requests import plain_number
 from sunledger.plans.forecast import system_history
@@ -75,3 +77,15 @@ def test_children_and_histories_by_hand(spark):
     yearly = spark.createDataFrame([(2, 7, 2026, 5.5), (1, 7, 2025, None)], "pk long, sid long, year int, low_kwh double")
     row = system_history(systems, {"yearly": yearly}).first()
     assert row.name == "roof" and [(y.year, y.low_kwh) for y in row.yearly] == [(2025, None), (2026, 5.5)]
+
+
+def test_records_are_typed_in_methods_that_the_jvm_compiles(spark):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    cells = F.split(F.concat(F.col("id").cast("string"), F.lit("|1kWh")), "[|]")
+    rows = spark.range(3).select(cells.alias("cells")).select(
+        F.lit(True).alias("complete"), F.lit("w").alias("grain"), F.lit(1).alias("sid"), F.lit("u").alias("url"),
+        F.lit(0).alias("page_no"), F.lit(0).alias("row_pos"), F.lit(0).alias("fetched_at"),
+        *[F.get("cells", F.lit(i)).alias(name) for i, name in enumerate(PERIOD_CELLS)])
+    plan = build_weekly(rows)._jdf.queryExecution().executedPlan()
+    stages = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package").codegenStringSeq(plan)
+    assert max([stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())], default=0) <= 8000
