@@ -130,3 +130,11 @@ def test_any_number_of_tags_in_a_cell(spark):
     row = "<tr><td>" + "<i>" * 100_000 + "deep</td><td>next</td></tr>"
     assert one(spark, row, lambda c: H.cell_text(H.cells_of(c), 1)) == "deep"
     assert one(spark, row, H.cell_texts) == ["deep", "next"]
+
+
+@pytest.mark.parametrize("tag,value", [
+    ('<a href="?a=1">', "?a=1"), ("<a href='?a=1'>", "?a=1"), ("<a href=?a=1>", "?a=1"), ('<a href="">', ""),
+    ('<a href="?a=1>', '"?a=1'), ('<a href=">', '"'), ("<a name=x>", None), (None, None),
+])
+def test_attribute_in_any_quoting_style(spark, tag, value):
+    assert one(spark, tag, lambda c: H.attr_value(c, H.HREF_ATTR)) == value

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from sunledger import schemas as S
 from sunledger.plans import jobs
+from sunledger.plans import pipeline as P
 from sunledger.plans.forecast import HALF_LIFE, SHRINKAGE, forecast_daily, forecast_errors
 from sunledger.plans.reports import country_generation
+from sunledger.session import cut_lineage
 from sunledger.sources import files as FS
 from sunledger.sources import jdbc as DB
 from sunledger.sources.tables import read_source
@@ -126,3 +128,16 @@ def test_pages_are_parsed_once_whatever_is_taken_from_them(spark, small_dir):
     for name in ("build_daily", "build_daily_legacy", "build_weekly", "validate_rows", "upsert_by_key", "normalize_energy",
                  "normalize_efficiency", "period_key_collisions", "high_generation_days_by_country"):
         assert "regexp_extract_all" not in plan_text(getattr(jobs, name)(spark, small_dir)), name
+
+
+def test_efficiencies_are_read_without_writing_the_rows(spark, tmp_path, monkeypatch):
+    # A made-up page with two heading rows and one row.
+    page = '<table id="tb"><tr></tr><tr></tr><tr><td>2026-26</td><td>5kWh</td><td>900Wh/kW</td></tr></table>'
+    fetch = {"fetch_id": 1, "url": "https://pv.example/aggregate.jsp?id=1&sid=2&t=w", "status": 200,
+             "fetched_at": dt.datetime(2026, 7, 1), "html": page}
+    spark.createDataFrame([fetch], S.PAGES).write.parquet(str(tmp_path / "pv_pages.parquet"))
+    written = []
+    monkeypatch.setattr(P, "cut_lineage", lambda df: written.append(df.columns) or cut_lineage(df))
+    rows = jobs.normalize_efficiency(spark, str(tmp_path)).collect()
+    assert [(r.raw, float(r.kwh_per_kw)) for r in rows] == [("900Wh/kW", 0.9)]
+    assert written and not any("efficiency" in columns for columns in written)
